@@ -51,14 +51,11 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_warehouse(spark: SparkSession, data_dir: str, job: str, tables: list[str]) -> Warehouse:
     """A new warehouse for one job run, with `tables` copied from the data folder.
 
-    Every other warehouse table is created empty.
+    Every other warehouse table starts empty (it reads as empty until written).
     """
     wh = Warehouse(spark, new_workspace(spark, job) + "/warehouse")
-    for name in schemas.WAREHOUSE_TABLES:
-        if name in tables:
-            wh.overwrite(name, read_table(spark, data_dir, WAREHOUSE_SEEDS[name]))
-        else:
-            wh.create_tables([name])
+    for name in tables:
+        wh.overwrite(name, read_table(spark, data_dir, WAREHOUSE_SEEDS[name]))
     return wh
 
 

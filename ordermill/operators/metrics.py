@@ -141,7 +141,7 @@ def payment_method_mix(fact: DataFrame) -> DataFrame:
     )
     # One row per payment method: a small, bounded set, so a global window is cheap.
     total = F.sum("revenue").over(Window.partitionBy())
-    share = F.when(total != 0, (F.col("revenue") / total).cast("double"))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return groups.select("payment_method", "total_orders", "revenue", share.alias("revenue_share"))
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -34,8 +34,13 @@ def utc_now() -> dt.datetime:
 
 
 def high_water_mark(wh: Warehouse) -> dt.date | None:
-    """The latest landing day held in staging; None when staging is empty."""
-    return wh.read("staging_orders").agg(F.max("date").alias("mark")).first()["mark"]
+    """The latest landing day held in staging; None when staging is empty.
+
+    Staging is partitioned by landing day, so the mark comes from its folder
+    listing without reading any rows.
+    """
+    days = wh.partition_values("staging_orders")
+    return days[-1] if days else None
 
 
 def load_partition(wh: Warehouse, lake: DataFrame, day: dt.date | str) -> int:

@@ -8,9 +8,12 @@ metrics table by month, so an upsert rewrites only the months it touches.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, DateType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ordermill import schemas
 
@@ -32,6 +35,20 @@ def _with_partition_column(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def _observed_rows(obs: Observation | None) -> int:
+    """Rows counted by an observation during a write.
+
+    When the optimizer proves the written plan empty it removes the observed
+    node, and the observation then reports nothing: that write had no rows.
+    """
+    if obs is None:
+        return 0
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:  # the observed node was optimized away: an empty write
+        return 0
+
+
 class Warehouse:
     """The warehouse tables under one root folder."""
 
@@ -45,11 +62,34 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared columns (partition helper columns dropped)."""
+        """The table with its declared columns (partition helper columns dropped).
+
+        A table that has never been written reads as empty.
+        """
         schema, _ = schemas.WAREHOUSE_TABLES[name]
-        df = self.spark.read.schema(_stored_schema(name)).parquet(self.path(name))
+        try:
+            df = self.spark.read.schema(_stored_schema(name)).parquet(self.path(name))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            return schemas.empty(self.spark, schema)
         return df.select(*schema.fieldNames())
 
+    def partition_values(self, name: str) -> list[dt.date]:
+        """Values of a table's date partition column that hold files, from the file listing alone.
+
+        Spark writes a partition folder only for rows it writes, so every listed
+        value holds at least one row; no file is opened.
+        """
+        part = _PARTITIONING[name]
+        files = self.read(name).inputFiles()
+        values = set()
+        for f in files:
+            for seg in f.split("/"):
+                if seg.startswith(part + "=") and "__HIVE_DEFAULT_PARTITION__" not in seg:
+                    values.add(dt.date.fromisoformat(seg[len(part) + 1:]))
+        return sorted(values)
+
     def create_tables(self, names: list[str] | None = None) -> None:
         """Drop and recreate tables, empty."""
         for name in names or list(schemas.WAREHOUSE_TABLES):
@@ -82,7 +122,7 @@ class Warehouse:
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
-        return int(obs.get.get("rows", 0)) if obs is not None else 0
+        return _observed_rows(obs)
 
     def register_views(self) -> list[str]:
         """Expose every table as a temporary view named after it."""
