@@ -315,7 +315,7 @@ def calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_and_return(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    kept = rows.checkpoint(eager=True)
+    kept = wh.materialize(rows, f"new_{table}")
     wh.append(table, kept)
     return kept
 
@@ -364,9 +364,8 @@ def day_by_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     rows added.
     """
     wh = open_warehouse(spark, data_dir, "day_by_day_replay", ["dim_product"])
-    added = star.first_appearance_products(_staged(spark, data_dir), wh.read("dim_product")).checkpoint(eager=True)
-    wh.append("dim_product", added)
-    return added
+    added = star.first_appearance_products(_staged(spark, data_dir), wh.read("dim_product"))
+    return _append_and_return(wh, "dim_product", added)
 
 
 # --- loads and runs ---------------------------------------------------------------------
@@ -384,9 +383,8 @@ def incremental_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = open_warehouse(spark, data_dir, "incremental_load", ["staging_orders"])
     lake = _lake(spark, data_dir)
     mark = pipeline.high_water_mark(wh)
-    appended = (lake if mark is None else lake.where(F.col("date") > F.lit(mark))).checkpoint(eager=True)
-    wh.append("staging_orders", appended)
-    return schemas.conform(appended, schemas.STAGING)
+    rows = lake if mark is None else lake.where(F.col("date") > F.lit(mark))
+    return schemas.conform(_append_and_return(wh, "staging_orders", rows), schemas.STAGING)
 
 
 def backfill_staging(spark: SparkSession, data_dir: str, start, end, allow_missing: bool = False) -> DataFrame:
@@ -407,7 +405,7 @@ def upsert_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging's new facts into daily metrics built from the stored facts; returns the table."""
     wh = open_warehouse(spark, data_dir, "upsert_metrics", ["fact_orders"])
     pipeline.refresh_daily_metrics(wh)
-    batch = star.new_facts(_staged(spark, data_dir), wh.read("fact_orders")).checkpoint(eager=True)
+    batch = wh.materialize(star.new_facts(_staged(spark, data_dir), wh.read("fact_orders")), "fact_batch")
     wh.append("fact_orders", batch)
     pipeline.upsert_daily_metrics(wh, batch)
     return wh.read("daily_sales_metrics")

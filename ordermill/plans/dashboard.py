@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import metrics
+from ordermill.sources.workspace import materialize, new_workspace
 
 
 @dataclass
@@ -20,10 +21,10 @@ class DashboardData:
 def dashboard_refresh(fact: DataFrame, top_k: int = 10) -> DashboardData:
     """Daily series, top products and headline figures from one read of the facts.
 
-    The daily table is computed once and checkpointed; the series and the
+    The daily table is computed once and written to the shared folder; the series and the
     headline figures both come from it, and the top products from the facts.
     """
-    daily = metrics.daily_sales_metrics(fact).checkpoint(eager=True)
+    daily = materialize(metrics.daily_sales_metrics(fact), new_workspace(fact.sparkSession, "dashboard") + "/daily")
     return DashboardData(
         daily_series=daily.orderBy(F.asc_nulls_last("metric_date")),
         top_products=metrics.top_products(fact, top_k),

@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,16 +92,26 @@ def build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = Fals
     Customers, products and dates are appended first and the facts last, each
     table written once. Only unseen keys are inserted, so a second run over the
     same batch adds nothing but the NULL-id fact rows again. With
-    `keep_appended_facts`, the fact rows are checkpointed before they are
-    written and returned, which lets a caller inspect exactly what this run added.
+    `keep_appended_facts`, the fact rows are materialized before they are
+    appended and returned, which lets a caller inspect exactly what this run added.
     """
+    # The four loaders each read the batch: keep it after the first read. A lost
+    # executor's blocks are recomputed from the batch's source files.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _build_star(wh, batch, keep_appended_facts)
+    finally:
+        batch.unpersist()
+
+
+def _build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool) -> StarResult:
     added: dict[str, int] = {}
     added["dim_customer"] = wh.append("dim_customer", star.new_customers(batch, wh.read("dim_customer")))
     added["dim_product"] = wh.append("dim_product", star.new_products(batch, wh.read("dim_product")))
     added["dim_date"] = wh.append("dim_date", star.new_dates(batch, wh.read("dim_date")))
     facts = star.new_facts(batch, wh.read("fact_orders"))
     if keep_appended_facts:
-        facts = facts.checkpoint(eager=True)
+        facts = wh.materialize(facts, "appended_facts")
     added["fact_orders"] = wh.append("fact_orders", facts)
     return StarResult(added, facts if keep_appended_facts else None)
 
@@ -135,7 +146,7 @@ def upsert_daily_metrics(wh: Warehouse, batch_facts: DataFrame) -> int:
     included) are recomputed from the fact table; other stored days keep their
     rows. The table is partitioned by month, and only the touched months are
     rewritten: their untouched days are carried over unchanged. The new rows are
-    checkpointed before the write, because the write replaces files the plan
+    materialized before the write, because the write replaces files the plan
     reads.
     """
     # At most one row per calendar day plus NULL: bounded, so these are broadcast.
@@ -149,7 +160,7 @@ def upsert_daily_metrics(wh: Warehouse, batch_facts: DataFrame) -> int:
     kept = stored.join(
         F.broadcast(months), F.trunc(F.col("metric_date"), "month").eqNullSafe(F.col("touched_month")), "left_semi"
     ).join(F.broadcast(touched), F.col("metric_date").eqNullSafe(F.col("touched_date")), "left_anti")
-    new_rows = kept.unionByName(fresh).checkpoint(eager=True)
+    new_rows = wh.materialize(kept.unionByName(fresh), "metrics_upsert")
     return wh.overwrite_partitions("daily_sales_metrics", new_rows)
 
 

@@ -9,11 +9,13 @@ way; its filters then skip row groups instead of folders.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.sources.workspace import materialize, remove_own_folder
 
 DateLike = dt.date | str
 
@@ -124,16 +126,20 @@ def compact_partitions(spark: SparkSession, lake_path: str, max_files_per_day: i
     """Rewrite each day holding more than `max_files_per_day` files into few larger files.
 
     Only days over the limit are read and rewritten; rows and values are kept
-    exactly. The rewritten days are first checkpointed to the shared checkpoint
-    folder, which cuts the plan's link to the files being replaced, and then
+    exactly. The rewritten days are first copied to a hidden folder inside the
+    lake, which cuts the plan's link to the files being replaced, and then
     replace their folders by dynamic partition overwrite: each day is swapped as
-    a unit, so a reader sees either the old or the new files of a day.
+    a unit, so a reader sees either the old or the new files of a day. The copy
+    is removed afterwards.
     Returns the days rewritten.
     """
     per_day = lake_files_per_day(spark, lake_path)
     days = sorted(d for d, fs in per_day.items() if len(fs) > max_files_per_day)
     if not days:
         return []
-    rows = read_lake(spark, lake_path, days).checkpoint(eager=True)
+    # A hidden folder (leading underscore) inside the lake: readers of the lake skip it.
+    copy = f"{lake_path.rstrip('/')}/_compaction-{uuid.uuid4().hex}"
+    rows = materialize(read_lake(spark, lake_path, days), copy)
     land_orders(rows, lake_path)
+    remove_own_folder(spark, copy)
     return days

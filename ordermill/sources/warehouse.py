@@ -9,6 +9,7 @@ metrics table by month, so an upsert rewrites only the months it touches.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ordermill import schemas
+from ordermill.sources.workspace import materialize
 
 # Physical partition column of each partitioned table.
 _PARTITIONING = {"staging_orders": "date", "daily_sales_metrics": "metric_month"}
@@ -61,6 +63,10 @@ class Warehouse:
             raise KeyError(f"unknown warehouse table {name!r}")
         return f"{self.root}/{name}"
 
+    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """`df` written once under the warehouse's work folder and read back (cuts lineage)."""
+        return materialize(df, f"{self.root}/_work/{label}-{uuid.uuid4().hex}")
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns (partition helper columns dropped).
 

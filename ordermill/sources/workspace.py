@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,3 +35,21 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of `job` under the shared folder."""
     return f"{shared_dir(spark)}/ordermill/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder and return it read back.
+
+    This cuts the plan's lineage in one columnar pass: later jobs read the
+    written files instead of recomputing `df`, and a lost executor costs only a
+    re-read. The folder must not exist yet.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (never one given by a caller)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
