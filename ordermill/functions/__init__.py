@@ -7,7 +7,7 @@ from ordermill.functions.dates import (
     order_date_of,
 )
 from ordermill.functions.money import line_total, money_mean, round_cents
-from ordermill.functions.text import canonical_country, canonical_payment_method, strip_space
+from ordermill.functions.text import canonical_country, canonical_payment_method, money_label, strip_space
 
 __all__ = [
     "calendar_columns",
@@ -15,6 +15,7 @@ __all__ = [
     "canonical_payment_method",
     "day_of_week_sunday0",
     "line_total",
+    "money_label",
     "money_mean",
     "months_between_calendar",
     "order_date_of",

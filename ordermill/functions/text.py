@@ -19,3 +19,11 @@ def canonical_payment_method(x: Column) -> Column:
 def canonical_country(x: Column) -> Column:
     """Country code without surrounding white space, upper case."""
     return F.upper(strip_space(x))
+
+
+def money_label(x: Column, decimals: int = 2) -> Column:
+    """A money amount as display text: `$` and thousands separators, e.g. `$1,234.50`.
+
+    `format_number` rounds half to even at `decimals` places; NULL stays NULL.
+    """
+    return F.when(x.isNotNull(), F.concat(F.lit("$"), F.format_number(x, decimals)))

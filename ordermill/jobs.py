@@ -133,9 +133,10 @@ def quarantine_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(quarantined).parquet(f"{root}/quarantine")
 
 
-def quarantine_counts(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Rows set aside per reason, from a quarantine folder."""
-    return spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that would be set aside, counted per reason (the quarantine report)."""
+    tagged = audits.quarantine_reason(_lake(spark, data_dir)).where(F.col("reason").isNotNull())
+    return tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def partition_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

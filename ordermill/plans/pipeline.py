@@ -251,3 +251,25 @@ def run_backfill(
     s, e = lake_ops.as_date(start), lake_ops.as_date(end)
     lake_ops.check_backfill_range(lake, s, e, allow_missing)
     return _run(wh, BACKFILL_JOB, lambda: backfill(wh, lake, s, e, allow_missing=True), e, run_id, clock)
+
+
+def run_pipeline(
+    wh: Warehouse,
+    lake: DataFrame,
+    start=None,
+    end=None,
+    allow_missing: bool = False,
+    as_of=None,
+    run_id: str | None = None,
+    clock=utc_now,
+) -> RunResult:
+    """One run: a backfill when both `start` and `end` are given, else the daily run.
+
+    Giving only one of the two dates is an error rather than a silent switch to
+    the incremental load.
+    """
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end for a backfill, or neither for the daily run")
+    if start is None:
+        return run_daily(wh, lake, as_of, run_id, clock)
+    return run_backfill(wh, lake, start, end, allow_missing, run_id, clock)
