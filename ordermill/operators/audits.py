@@ -93,12 +93,14 @@ def replayed_orders(staging: DataFrame, fact: DataFrame) -> DataFrame:
     row with its id in all eight fact columns (NULL equal to NULL).
     """
     staged = order_facts(staging).where(F.col("order_id").isNotNull())
-    stored = fact.where(F.col("order_id").isNotNull())
     staged_n = staged.groupBy("order_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    # Only stored rows whose id is staged matter: cut the (much larger) fact table down first.
+    stored = fact.where(F.col("order_id").isNotNull()).join(staged_n.select("order_id"), "order_id", "left_semi")
     stored_n = stored.groupBy("order_id").agg(F.count(F.lit(1)).alias("stored_rows"))
     both = staged_n.join(stored_n, "order_id")
     cols = fact.columns
-    s, t = staged.distinct().alias("s"), stored.select(*cols).distinct().alias("t")
+    replayed = staged.join(stored_n.select("order_id"), "order_id", "left_semi")
+    s, t = replayed.distinct().alias("s"), stored.select(*cols).distinct().alias("t")
     cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in cols]
     unmatched = s.join(t, cond, "left_anti").select("order_id").distinct().withColumn("differs", F.lit(True))
     return both.join(unmatched, "order_id", "left").select(
