@@ -116,6 +116,26 @@ def _build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool) -> S
     return StarResult(added, facts if keep_appended_facts else None)
 
 
+def replay_products_by_day(wh: Warehouse, batch: DataFrame, batch_column: str = "date") -> int:
+    """Catch up the product dimension one batch day at a time, in ascending order.
+
+    Each day's rows run the product loader against the dimension as the earlier
+    days left it, so a product is priced by the first day it appears in. The
+    day list is collected (one value per calendar day); each day is one pruned
+    read and one append. `star.first_appearance_products` gives the same rows in
+    a single job. Returns the rows added.
+    """
+    days = [
+        r[0]
+        for r in batch.select(batch_column).where(F.col(batch_column).isNotNull()).distinct().orderBy(batch_column).collect()
+    ]
+    added = 0
+    for day in days:
+        rows = batch.where(F.col(batch_column) == F.lit(day))
+        added += wh.append("dim_product", star.new_products(rows, wh.read("dim_product")))
+    return added
+
+
 def star_counts(spark, result: StarResult) -> DataFrame:
     """The rows each table gained, as (table_name, rows_added)."""
     return spark.createDataFrame(list(result.rows_added.items()), "table_name string, rows_added bigint")
@@ -143,25 +163,17 @@ def upsert_daily_metrics(wh: Warehouse, batch_facts: DataFrame) -> int:
     """Merge a fact batch into the stored daily metrics, recomputing only its dates.
 
     `batch_facts` must already be in the fact table. The dates it touches (NULL
-    included) are recomputed from the fact table; other stored days keep their
-    rows. The table is partitioned by month, and only the touched months are
-    rewritten: their untouched days are carried over unchanged. The new rows are
-    materialized before the write, because the write replaces files the plan
-    reads.
+    included) are recomputed from the fact table and written by dynamic
+    partition overwrite: the metrics table is partitioned by date, so exactly the
+    touched dates are replaced and every other stored day keeps its files.
     """
-    # At most one row per calendar day plus NULL: bounded, so these are broadcast.
+    # At most one row per calendar day plus NULL: bounded, so it is broadcast.
     touched = batch_facts.select(F.col("order_date").alias("touched_date")).distinct()
-    months = touched.select(F.trunc("touched_date", "month").alias("touched_month")).distinct()
     fact = wh.read("fact_orders")
     fresh = daily_sales_metrics(
         fact.join(F.broadcast(touched), F.col("order_date").eqNullSafe(F.col("touched_date")), "left_semi")
     )
-    stored = wh.read("daily_sales_metrics")
-    kept = stored.join(
-        F.broadcast(months), F.trunc(F.col("metric_date"), "month").eqNullSafe(F.col("touched_month")), "left_semi"
-    ).join(F.broadcast(touched), F.col("metric_date").eqNullSafe(F.col("touched_date")), "left_anti")
-    new_rows = wh.materialize(kept.unionByName(fresh), "metrics_upsert")
-    return wh.overwrite_partitions("daily_sales_metrics", new_rows)
+    return wh.overwrite_partitions("daily_sales_metrics", fresh)
 
 
 # --- run log ---------------------------------------------------------------------

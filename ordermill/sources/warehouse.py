@@ -2,8 +2,8 @@
 
 A `Warehouse` is a root folder holding one Parquet dataset per table. Writes go
 through `append` and `overwrite`, which select and cast columns by name to the
-table's declared schema. Staging is partitioned by landing day; the daily
-metrics table by month, so an upsert rewrites only the months it touches.
+table's declared schema. Staging is partitioned by landing day and the daily
+metrics table by metric date, so an upsert rewrites only the dates it touches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ordermill import schemas
 from ordermill.sources.workspace import materialize
 
 # Physical partition column of each partitioned table.
-_PARTITIONING = {"staging_orders": "date", "daily_sales_metrics": "metric_month"}
+_PARTITIONING = {"staging_orders": "date", "daily_sales_metrics": "metric_date"}
 
 
 def _stored_schema(name: str) -> StructType:
@@ -31,12 +31,6 @@ def _stored_schema(name: str) -> StructType:
     return schema
 
 
-def _with_partition_column(name: str, df: DataFrame) -> DataFrame:
-    if name == "daily_sales_metrics":
-        return df.withColumn("metric_month", F.trunc("metric_date", "month"))
-    return df
-
-
 def _observed_rows(obs: Observation | None) -> int:
     """Rows counted by an observation during a write.
 
@@ -116,7 +110,7 @@ class Warehouse:
 
     def _write(self, name: str, df: DataFrame, mode: str, dynamic: bool = False, count: bool = True) -> int:
         schema, _ = schemas.WAREHOUSE_TABLES[name]
-        out = _with_partition_column(name, schemas.conform(df, schema))
+        out = schemas.conform(df, schema)
         # The row count is observed while the write runs, not by a second scan.
         obs = Observation() if count else None
         if obs is not None:

@@ -172,3 +172,30 @@ def test_order_date_reading(spark):
     got = {r["ts"]: r["d"] for r in df.select("ts", order_date_of("ts").alias("d")).collect()}
     assert got.pop(None) is None
     assert got == cases
+
+
+def test_day_by_day_replay_equals_first_appearance(spark, scratch):
+    from ordermill.sources.warehouse import Warehouse
+
+    batch = spark.createDataFrame(BATCH_1 + BATCH_2, schemas.STAGING)
+    wh = Warehouse(spark, scratch)
+    wh.append("dim_product", spark.createDataFrame([("p3", Decimal("99.00"))], schemas.DIM_PRODUCT))
+    expected = rows(star.first_appearance_products(batch, wh.read("dim_product")), "product_id", "avg_price")
+    assert pipeline.replay_products_by_day(wh, batch) == 2
+    got = rows(wh.read("dim_product"), "product_id", "avg_price")
+    assert got == sorted(expected + [("p3", Decimal("99.00"))])
+    assert expected == [("p1", Decimal("10.01")), ("p2", Decimal("5.00"))]
+
+
+def test_run_pipeline_needs_both_dates_or_neither(spark, scratch):
+    from ordermill.sources.warehouse import Warehouse
+
+    with pytest.raises(ValueError, match="both"):
+        pipeline.run_pipeline(Warehouse(spark, scratch), spark.createDataFrame([], schemas.LAKE), start="2026-01-01")
+
+
+def test_money_label(spark):
+    from ordermill.functions import money_label
+
+    df = spark.createDataFrame([(Decimal("1234.5"),), (None,)], "x decimal(12,2)")
+    assert [r[0] for r in df.select(money_label(F.col("x"))).collect()] == ["$1,234.50", None]
