@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
 from ordermill.operators import audits, metrics, models, quality, sketches, star
-from ordermill.plans import dashboard, pipeline
+from ordermill.plans import dashboard, runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources.tables import read_table, register_views
 from ordermill.sources.warehouse import Warehouse
@@ -78,7 +78,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_freshness(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    return quality.check_freshness(_facts(spark, data_dir), as_of or pipeline.utc_now().date())
+    return quality.check_freshness(_facts(spark, data_dir), as_of or runs.utc_now().date())
 
 
 def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The quality report over the stored facts (the gate raises only inside a run)."""
-    return quality.quality_report(_facts(spark, data_dir), as_of or pipeline.utc_now().date())
+    return quality.quality_report(_facts(spark, data_dir), as_of or runs.utc_now().date())
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,13 +348,13 @@ def load_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the star from all of staging; returns the rows each table gained."""
     wh = open_warehouse(spark, data_dir, "build_star", ["fact_orders", "dim_customer", "dim_product", "dim_date"])
-    result = pipeline.build_star(wh, _staged(spark, data_dir))
-    return pipeline.star_counts(spark, result)
+    result = runs.build_star(wh, _staged(spark, data_dir))
+    return runs.star_counts(spark, result)
 
 
 def recover_interrupted_run(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Finish an interrupted run in an existing warehouse; returns the fact rows the restart appended."""
-    result = pipeline.recover_star(Warehouse(spark, warehouse_root))
+    result = runs.recover_star(Warehouse(spark, warehouse_root))
     return result.appended_facts
 
 
@@ -375,7 +375,7 @@ def day_by_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lake_day(spark: SparkSession, data_dir: str, day) -> DataFrame:
     """Append one lake day to a copy of staging; returns staging afterwards."""
     wh = open_warehouse(spark, data_dir, "load_lake_day", ["staging_orders"])
-    pipeline.load_partition(wh, _lake(spark, data_dir), day)
+    runs.load_partition(wh, _lake(spark, data_dir), day)
     return wh.read("staging_orders")
 
 
@@ -383,7 +383,7 @@ def incremental_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append lake days after the staging mark to a copy of staging; returns the rows appended."""
     wh = open_warehouse(spark, data_dir, "incremental_load", ["staging_orders"])
     lake = _lake(spark, data_dir)
-    mark = pipeline.high_water_mark(wh)
+    mark = runs.high_water_mark(wh)
     rows = lake if mark is None else lake.where(F.col("date") > F.lit(mark))
     return schemas.conform(_append_and_return(wh, "staging_orders", rows), schemas.STAGING)
 
@@ -391,24 +391,24 @@ def incremental_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_staging(spark: SparkSession, data_dir: str, start, end, allow_missing: bool = False) -> DataFrame:
     """Replace a copy of staging with a day range of the lake; returns staging afterwards."""
     wh = open_warehouse(spark, data_dir, "backfill", ["staging_orders"])
-    pipeline.backfill(wh, _lake(spark, data_dir), start, end, allow_missing)
+    runs.backfill(wh, _lake(spark, data_dir), start, end, allow_missing)
     return wh.read("staging_orders")
 
 
 def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily metrics table from the facts; returns the table."""
     wh = open_warehouse(spark, data_dir, "refresh_metrics", ["fact_orders"])
-    pipeline.refresh_daily_metrics(wh)
+    runs.refresh_daily_metrics(wh)
     return wh.read("daily_sales_metrics")
 
 
 def upsert_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging's new facts into daily metrics built from the stored facts; returns the table."""
     wh = open_warehouse(spark, data_dir, "upsert_metrics", ["fact_orders"])
-    pipeline.refresh_daily_metrics(wh)
+    runs.refresh_daily_metrics(wh)
     batch = wh.materialize(star.new_facts(_staged(spark, data_dir), wh.read("fact_orders")), "fact_batch")
     wh.append("fact_orders", batch)
-    pipeline.upsert_daily_metrics(wh, batch)
+    runs.upsert_daily_metrics(wh, batch)
     return wh.read("daily_sales_metrics")
 
 
@@ -424,7 +424,7 @@ def log_run(
 ) -> DataFrame:
     """Append one audit row to a copy of the run log; returns the log afterwards."""
     wh = open_warehouse(spark, data_dir, "log_run", ["pipeline_runs"])
-    pipeline.log_run(wh, run_id, dag_name, start_time, end_time, rows_processed, status)
+    runs.log_run(wh, run_id, dag_name, start_time, end_time, rows_processed, status)
     return wh.read("pipeline_runs")
 
 
@@ -439,7 +439,7 @@ def daily_incremental_run(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     """
     wh = open_warehouse(spark, data_dir, "daily_run", _RUN_TABLES)
     try:
-        pipeline.run_daily(wh, _lake(spark, data_dir), as_of)
+        runs.run_daily(wh, _lake(spark, data_dir), as_of)
     except quality.QualityGateError:
         pass
     return wh.read("fact_orders")
@@ -449,7 +449,7 @@ def backfill_run(spark: SparkSession, data_dir: str, start, end, allow_missing:
     """The backfill run over a copy of the warehouse; returns staging afterwards."""
     wh = open_warehouse(spark, data_dir, "backfill_run", _RUN_TABLES)
     try:
-        pipeline.run_backfill(wh, _lake(spark, data_dir), start, end, allow_missing)
+        runs.run_backfill(wh, _lake(spark, data_dir), start, end, allow_missing)
     except quality.QualityGateError:
         pass
     return wh.read("staging_orders")

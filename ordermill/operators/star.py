@@ -1,7 +1,7 @@
 """Star-schema transforms: staging rows into fact rows and new dimension rows.
 
 Dimensions are insert-only: a key already present is never updated. Each
-loader returns the rows to append; `plans.pipeline.build_star` writes them.
+loader returns the rows to append; `plans.runs.build_star` writes them.
 All four loaders aggregate before they join, so a customer or product holding a
 large share of the orders is reduced to one row by partial (map-side)
 aggregation before any shuffle that is keyed on it.

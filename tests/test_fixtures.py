@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators import metrics, quality, star
-from ordermill.plans import pipeline
+from ordermill.plans import runs
 from ordermill.sources.warehouse import Warehouse
 
 D = dt.date.fromisoformat
@@ -33,7 +33,7 @@ BATCH_2 = [
 def two_batch_warehouse(spark, scratch):
     wh = Warehouse(spark, scratch)
     for batch in (BATCH_1, BATCH_2):
-        pipeline.build_star(wh, spark.createDataFrame(batch, schemas.STAGING))
+        runs.build_star(wh, spark.createDataFrame(batch, schemas.STAGING))
     return wh
 
 
@@ -101,8 +101,8 @@ def test_rerunning_the_star_adds_only_null_ids(spark, scratch):
         BATCH_1 + [(None, "c9", "p9", "2026-01-06T10:00:00", Decimal("1.00"), 1, "paypal", "US", D("2026-01-06"))],
         schemas.STAGING,
     )
-    first = pipeline.build_star(wh, batch).rows_added
-    second = pipeline.build_star(wh, batch).rows_added
+    first = runs.build_star(wh, batch).rows_added
+    second = runs.build_star(wh, batch).rows_added
     assert first == {"dim_customer": 3, "dim_product": 3, "dim_date": 3, "fact_orders": 4}
     assert second == {"dim_customer": 0, "dim_product": 0, "dim_date": 0, "fact_orders": 1}
 
@@ -181,7 +181,7 @@ def test_day_by_day_replay_equals_first_appearance(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.append("dim_product", spark.createDataFrame([("p3", Decimal("99.00"))], schemas.DIM_PRODUCT))
     expected = rows(star.first_appearance_products(batch, wh.read("dim_product")), "product_id", "avg_price")
-    assert pipeline.replay_products_by_day(wh, batch) == 2
+    assert runs.replay_products_by_day(wh, batch) == 2
     got = rows(wh.read("dim_product"), "product_id", "avg_price")
     assert got == sorted(expected + [("p3", Decimal("99.00"))])
     assert expected == [("p1", Decimal("10.01")), ("p2", Decimal("5.00"))]
@@ -191,7 +191,7 @@ def test_run_pipeline_needs_both_dates_or_neither(spark, scratch):
     from ordermill.sources.warehouse import Warehouse
 
     with pytest.raises(ValueError, match="both"):
-        pipeline.run_pipeline(Warehouse(spark, scratch), spark.createDataFrame([], schemas.LAKE), start="2026-01-01")
+        runs.run_pipeline(Warehouse(spark, scratch), spark.createDataFrame([], schemas.LAKE), start="2026-01-01")
 
 
 def test_money_label(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.plans import pipeline
+from ordermill.plans import runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources.warehouse import Warehouse
 
@@ -40,43 +40,43 @@ def staged_days(wh):
 def test_incremental_loads(spark, scratch, lake):
     wh = Warehouse(spark, f"{scratch}/wh")
     lk = lake_ops.read_lake(spark, lake)
-    assert pipeline.incremental_load(wh, lk) == (6, None)
+    assert runs.incremental_load(wh, lk) == (6, None)
     assert staged_days(wh) == [D("2026-01-03"), D("2026-01-04"), D("2026-01-06")]
-    assert pipeline.incremental_load(wh, lk) == (0, D("2026-01-06"))
+    assert runs.incremental_load(wh, lk) == (0, D("2026-01-06"))
     # Day 5 lands late, at or before the mark: the incremental load skips it.
     lake_ops.land_orders(orders(spark, ["2026-01-05"]), lake)
-    assert pipeline.incremental_load(wh, lake_ops.read_lake(spark, lake))[0] == 0
+    assert runs.incremental_load(wh, lake_ops.read_lake(spark, lake))[0] == 0
     assert D("2026-01-05") not in staged_days(wh)
 
 
 def test_incremental_load_adds_only_newer_days(spark, scratch, lake):
     wh = Warehouse(spark, f"{scratch}/wh")
     wh.append("staging_orders", lake_ops.lake_rows_between(lake_ops.read_lake(spark, lake), "2026-01-03", "2026-01-04"))
-    assert pipeline.incremental_load(wh, lake_ops.read_lake(spark, lake)) == (2, D("2026-01-04"))
+    assert runs.incremental_load(wh, lake_ops.read_lake(spark, lake)) == (2, D("2026-01-04"))
     assert staged_days(wh) == [D("2026-01-03"), D("2026-01-04"), D("2026-01-06")]
 
 
 def test_backfill(spark, scratch, lake):
     wh = Warehouse(spark, f"{scratch}/wh")
     lk = lake_ops.read_lake(spark, lake)
-    pipeline.incremental_load(wh, lk)
-    assert pipeline.backfill(wh, lk, "2026-01-03", "2026-01-04") == 4
+    runs.incremental_load(wh, lk)
+    assert runs.backfill(wh, lk, "2026-01-03", "2026-01-04") == 4
     assert staged_days(wh) == [D("2026-01-03"), D("2026-01-04")]
-    assert pipeline.high_water_mark(wh) == D("2026-01-04")
+    assert runs.high_water_mark(wh) == D("2026-01-04")
     with pytest.raises(ValueError, match="2026-01-05"):
-        pipeline.backfill(wh, lk, "2026-01-04", "2026-01-06")
+        runs.backfill(wh, lk, "2026-01-04", "2026-01-06")
     with pytest.raises(ValueError, match="reversed"):
-        pipeline.backfill(wh, lk, "2026-01-06", "2026-01-03")
+        runs.backfill(wh, lk, "2026-01-06", "2026-01-03")
     assert staged_days(wh) == [D("2026-01-03"), D("2026-01-04")]
-    assert pipeline.backfill(wh, lk, "2026-01-04", "2026-01-06", allow_missing=True) == 4
+    assert runs.backfill(wh, lk, "2026-01-04", "2026-01-06", allow_missing=True) == 4
 
 
 def test_loading_a_day_twice_duplicates_it(spark, scratch, lake):
     wh = Warehouse(spark, f"{scratch}/wh")
     lk = lake_ops.read_lake(spark, lake)
-    pipeline.load_partition(wh, lk, "2026-01-04")
-    pipeline.load_partition(wh, lk, "2026-01-04")
-    pipeline.load_partition(wh, lk, "2026-01-05")
+    runs.load_partition(wh, lk, "2026-01-04")
+    runs.load_partition(wh, lk, "2026-01-04")
+    runs.load_partition(wh, lk, "2026-01-05")
     assert wh.read("staging_orders").count() == 4
     assert wh.read("staging_orders").schema == schemas.STAGING
 
@@ -124,12 +124,12 @@ def test_daily_run_logs_success_and_failure(spark, scratch, lake):
     wh = Warehouse(spark, f"{scratch}/wh")
     lk = lake_ops.read_lake(spark, lake)
     clock = iter([dt.datetime(2026, 1, 7, 6, 0, s) for s in range(60)])
-    result = pipeline.run_daily(wh, lk, as_of="2026-01-06", run_id="r1", clock=lambda: next(clock))
+    result = runs.run_daily(wh, lk, as_of="2026-01-06", run_id="r1", clock=lambda: next(clock))
     assert result.status == "success" and result.rows_loaded == 6
     assert wh.read("daily_sales_metrics").count() == 3
     # Nothing new lands and no order is dated 2026-01-07: freshness fails, metrics stay.
     with pytest.raises(Exception, match="freshness"):
-        pipeline.run_daily(wh, lk, as_of="2026-01-07", run_id="r2", clock=lambda: next(clock))
+        runs.run_daily(wh, lk, as_of="2026-01-07", run_id="r2", clock=lambda: next(clock))
     log = {r["run_id"]: r for r in wh.read("pipeline_runs").collect()}
     assert log["r1"]["status"] == "success" and log["r1"]["rows_processed"] == 6
     assert log["r2"]["status"] == "failed" and log["r2"]["rows_processed"] == 0
@@ -151,10 +151,10 @@ def test_upsert_rewrites_only_touched_dates(spark, scratch):
     # Made-up fact rows for the test.
     stored = fact_rows(spark, [("x1", D("2026-01-03"), Decimal("10.00")), ("x2", D("2026-02-01"), Decimal("5.00"))])
     wh.append("fact_orders", stored)
-    pipeline.refresh_daily_metrics(wh)
+    runs.refresh_daily_metrics(wh)
     batch = fact_rows(spark, [("x3", D("2026-01-03"), Decimal("2.00")), ("x4", None, Decimal("1.00"))])
     wh.append("fact_orders", batch)
-    pipeline.upsert_daily_metrics(wh, batch)
+    runs.upsert_daily_metrics(wh, batch)
     got = {r["metric_date"]: (r["total_orders"], r["revenue"]) for r in wh.read("daily_sales_metrics").collect()}
     assert got == {
         D("2026-01-03"): (2, Decimal("12.00")),
