@@ -104,8 +104,11 @@ def new_facts(batch: DataFrame, fact: DataFrame) -> DataFrame:
     appended on every run; repeats inside the batch are all kept, so the
     uniqueness check can see them. A stored order is never corrected.
     """
+    facts = order_facts(batch)
     stored_ids = fact.select("order_id").where(F.col("order_id").isNotNull())
-    return order_facts(batch).join(stored_ids, "order_id", "left_anti")
+    # NULL ids never match and would all hash to one shuffle partition: keep them out of the join.
+    no_id = facts.where(F.col("order_id").isNull())
+    return facts.where(F.col("order_id").isNotNull()).join(stored_ids, "order_id", "left_anti").unionByName(no_id)
 
 
 def first_appearance_products(batch: DataFrame, dim_product: DataFrame, batch_column: str = "date") -> DataFrame:

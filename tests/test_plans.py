@@ -58,3 +58,16 @@ def test_flat_lake_filters_are_pushed(spark, folder):
 def test_quality_report_is_one_aggregation_pass(spark, folder):
     p = plan(quality.quality_report(jobs._facts(spark, folder), "2025-06-30"))
     assert p.count("FileScan parquet") == 1
+
+
+def test_skew_split_lookup_matches_a_plain_left_join(spark):
+    from ordermill.operators.joins import skew_split_lookup
+
+    # Made-up rows for the test: key "hot" holds most rows, one row has no key.
+    big = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    lookup = spark.createDataFrame([("hot", 50, "H"), ("a", 1, "A"), ("c", 0, "C")], "k string, n long, label string")
+    got = sorted(skew_split_lookup(big, lookup, "k", "n", hot_share=0.2).collect(), key=lambda r: (str(r["k"]), r["v"]))
+    want = sorted(big.join(lookup, "k", "left").collect(), key=lambda r: (str(r["k"]), r["v"]))
+    assert [tuple(sorted(r.asDict().items())) for r in got] == [tuple(sorted(r.asDict().items())) for r in want]
+    plan = skew_split_lookup(big, lookup, "k", "n", hot_share=0.2)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
