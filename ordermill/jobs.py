@@ -173,6 +173,14 @@ def lake_staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.lake_staging_reconciliation(_lake(spark, data_dir), _staged(spark, data_dir))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_arrival_profile(_lake(spark, data_dir))
+
+
+def first_seen_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.first_seen_drift(_facts(spark, data_dir), read_table(spark, data_dir, "known_customers"))
+
+
 def replayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.replayed_orders(_staged(spark, data_dir), _facts(spark, data_dir))
 

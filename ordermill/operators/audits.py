@@ -122,3 +122,26 @@ def quarantine_reason(lake: DataFrame) -> DataFrame:
         .when(F.col("price") * F.col("quantity") <= 0, "non_positive_amount")
     )
     return lake.withColumn("reason", reason)
+
+
+def late_arrival_profile(lake: DataFrame) -> DataFrame:
+    """Per landing day: rows by how late they landed relative to their own order date.
+
+    Buckets: order date unreadable, dated after the landing day, same day,
+    1-4 days late, 5-7 days late, more than 7 days late. The spread of lags is
+    what a streaming lateness bound must cover; the long tail is replays.
+    """
+    lag = F.date_diff(F.col("date"), order_date_of("order_timestamp"))
+
+    def bucket(cond):
+        return F.count_if(cond).cast("bigint")
+
+    return lake.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        bucket(lag.isNull()).alias("unreadable"),
+        bucket(lag < 0).alias("dated_after"),
+        bucket(lag == 0).alias("same_day"),
+        bucket(lag.between(1, 4)).alias("lag_1_to_4"),
+        bucket(lag.between(5, 7)).alias("lag_5_to_7"),
+        bucket(lag > 7).alias("lag_over_7"),
+    )

@@ -341,3 +341,28 @@ def run_duration_summary(run_log: DataFrame) -> DataFrame:
         F.max(secs).alias("max_seconds"),
         F.sum("rows_processed").cast("bigint").alias("rows_processed"),
     )
+
+
+def first_seen_drift(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Customers whose dimension first-seen date differs from their earliest dated fact.
+
+    A dimension row is written from the batch a customer first appears in; a
+    difference points at a late or partial batch, or at facts corrected later.
+    `days_diff` is the first fact date minus the first-seen date.
+    """
+    first_fact = (
+        fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("first_fact_date"))
+    )
+    seen = dim_customer.where(F.col("first_seen_date").isNotNull()).select("customer_id", "first_seen_date")
+    return (
+        first_fact.join(seen, "customer_id")
+        .where(F.col("first_fact_date") != F.col("first_seen_date"))
+        .select(
+            "customer_id",
+            "first_seen_date",
+            "first_fact_date",
+            F.date_diff("first_fact_date", "first_seen_date").cast("int").alias("days_diff"),
+        )
+    )
