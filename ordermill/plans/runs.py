@@ -209,13 +209,17 @@ def _run(
     as_of: dt.date,
     run_id: str | None,
     clock,
+    batch_after: dt.date | None = None,
 ) -> RunResult:
     run_id = run_id or str(uuid.uuid4())
     start = clock()
     result = RunResult(run_id, "failed", 0)
     try:
         result.rows_loaded = load()
-        result.star = build_star(wh, wh.read("staging_orders"))
+        staging = wh.read("staging_orders")
+        if batch_after is not None:
+            staging = staging.where(F.col("date") > F.lit(batch_after))
+        result.star = build_star(wh, staging)
         report = quality.quality_report(wh.read("fact_orders"), as_of).collect()
         result.report = report
         quality.enforce_gate(report)
@@ -234,6 +238,7 @@ def run_daily(
     as_of: dt.date | str | None = None,
     run_id: str | None = None,
     clock=utc_now,
+    new_days_only: bool = False,
 ) -> RunResult:
     """The scheduled daily run.
 
@@ -241,9 +246,17 @@ def run_daily(
     staging, runs the quality gate for `as_of` (default: today, UTC), refreshes
     the daily metrics only when the gate passes, and logs the run as success or
     failed (the error is raised again after logging). Safe to rerun after a stop.
+
+    With `new_days_only`, the star is extended from the days this run loaded
+    (a partition-pruned read of staging) instead of all of staging: the same
+    result when every earlier run finished, at a cost that follows the day's
+    volume rather than the whole history. After an interrupted run, use the
+    default (or `recover_star`) once.
     """
     day = lake_ops.as_date(as_of) if as_of else clock().date()
-    return _run(wh, DAILY_JOB, lambda: incremental_load(wh, lake)[0], day, run_id, clock)
+    # Without a mark every staged row is new, so no filter is needed.
+    after = high_water_mark(wh) if new_days_only else None
+    return _run(wh, DAILY_JOB, lambda: incremental_load(wh, lake)[0], day, run_id, clock, after)
 
 
 def run_backfill(

@@ -161,3 +161,33 @@ def test_upsert_rewrites_only_touched_dates(spark, scratch):
         D("2026-02-01"): (1, Decimal("5.00")),
         None: (1, Decimal("1.00")),
     }
+
+
+def test_day_by_day_loads_equal_one_load(spark, scratch):
+    from ordermill.operators import star as star_ops
+    from ordermill.sources.synthetic import synthetic_orders
+
+    # Generated orders: every order lands on its own order date, so landing order is date order.
+    lake_path = f"{scratch}/lake"
+    lake_ops.land_orders(synthetic_orders(spark, "2026-02-01", "2026-02-04", per_day=60, seed=11), lake_path)
+    lake = lake_ops.read_lake(spark, lake_path)
+
+    daily = Warehouse(spark, f"{scratch}/daily")
+    for i in range(4):
+        day = dt.date(2026, 2, 1 + i)
+        clock = iter([dt.datetime(2026, 2, 2 + i, 6, 0, s) for s in range(10)])
+        runs.run_daily(
+            daily, lake.where(F.col("date") <= day), as_of=day, clock=lambda: next(clock), new_days_only=True
+        )
+    once = Warehouse(spark, f"{scratch}/once")
+    runs.build_star(once, lake)
+
+    def table(wh, name):
+        return sorted(tuple(r) for r in wh.read(name).collect())
+
+    for name in ["fact_orders", "dim_customer", "dim_date"]:
+        assert table(daily, name) == table(once, name), name
+    again = runs.build_star(once, lake).rows_added
+    assert again == {"dim_customer": 0, "dim_product": 0, "dim_date": 0, "fact_orders": 0}
+    assert len(table(daily, "pipeline_runs")) == 4
+    assert star_ops.new_facts(lake, once.read("fact_orders")).count() == 0
