@@ -120,8 +120,9 @@ def revenue_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split landed orders into rows fit to load and rows set aside with a reason.
 
-    Both sets are written (`ready/` and `quarantine/`, partitioned by landing day
-    and by reason) and the set-aside rows are returned read back.
+    Both sets are written to a new folder under the shared location: `ready/`
+    for loading and `quarantine/`, partitioned by reason. The set-aside rows are
+    returned read back; `quarantine_reason_counts` reports them per reason.
     """
     root = new_workspace(spark, "quarantine")
     tagged = audits.quarantine_reason(_lake(spark, data_dir))

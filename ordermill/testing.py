@@ -1,7 +1,8 @@
 """Helpers for comparing a Spark result with reference rows (used by the tests).
 
-Rows are compared as multisets of normalised tuples: decimals by value, floats
-to a relative tolerance, dates and times as such, NULLs as NULLs.
+Rows are compared as multisets of normalised tuples: decimals and integers
+exactly by value, floats to 12 significant digits, dates and times as such,
+NULLs as NULLs.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from collections import Counter
 _SOURCE_TABLES = ["landed_orders", "staged_orders", "stored_facts", "known_customers", "known_products", "known_dates", "run_log"]
 
 
-def _norm(v, float_digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, decimal.Decimal):
-        return ("num", float(v)) if v != v.to_integral_value() or True else ("num", float(v))
-    if isinstance(v, (int, float)):
-        return ("num", float(v))
+    if isinstance(v, (decimal.Decimal, int)):
+        return ("num", decimal.Decimal(v).normalize())
+    if isinstance(v, float):
+        return ("float", v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -33,16 +34,15 @@ def _norm(v, float_digits: int):
 def _round(t, float_digits: int):
     out = []
     for v in t:
-        if isinstance(v, tuple) and v and v[0] == "num":
-            x = v[1]
-            out.append(("num", float(f"{x:.{float_digits}g}")))
+        if isinstance(v, tuple) and v and v[0] == "float":
+            out.append(("float", float(f"{v[1]:.{float_digits}g}")))
         else:
             out.append(v)
     return tuple(out)
 
 
 def normalise(rows, float_digits: int = 12) -> Counter:
-    return Counter(_round(tuple(_norm(v, float_digits) for v in r), float_digits) for r in rows)
+    return Counter(_round(tuple(_norm(v) for v in r), float_digits) for r in rows)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
