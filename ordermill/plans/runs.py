@@ -287,6 +287,7 @@ def run_pipeline(
     as_of=None,
     run_id: str | None = None,
     clock=utc_now,
+    new_days_only: bool = False,
 ) -> RunResult:
     """One run: a backfill when both `start` and `end` are given, else the daily run.
 
@@ -296,5 +297,5 @@ def run_pipeline(
     if (start is None) != (end is None):
         raise ValueError("give both start and end for a backfill, or neither for the daily run")
     if start is None:
-        return run_daily(wh, lake, as_of, run_id, clock)
+        return run_daily(wh, lake, as_of, run_id, clock, new_days_only)
     return run_backfill(wh, lake, start, end, allow_missing, run_id, clock)
