@@ -139,9 +139,12 @@ def payment_method_mix(fact: DataFrame) -> DataFrame:
         F.count("order_id").alias("total_orders"),
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
     )
-    # One row per payment method: a small, bounded set, so a global window is cheap.
-    total = F.sum("revenue").over(Window.partitionBy())
-    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    # The grand total is one number: compute it first and apply it as a literal.
+    total = fact.agg(F.sum("total_amount").alias("t")).first()["t"]
+    if total is None or total == 0:
+        share = F.lit(None).cast("double")
+    else:
+        share = F.col("revenue").cast("double") / F.lit(float(total))
     return groups.select("payment_method", "total_orders", "revenue", share.alias("revenue_share"))
 
 
@@ -307,7 +310,8 @@ def revenue_consistency_check(fact: DataFrame) -> DataFrame:
     All four routes must agree; a disagreement means a report drops or double
     counts rows. Each route is one aggregation of the facts.
     """
-    direct = fact.agg(F.sum("total_amount").alias("t"))
+    direct = fact.agg(F.sum("total_amount").cast("decimal(38,2)").alias("t"))
+    fact_total = direct.first()["t"]
     daily = daily_sales_metrics(fact).agg(F.sum("revenue").alias("t"))
     customer = customer_lifetime_value(fact).agg(F.sum("lifetime_value").alias("t"))
     product = _product_groups(fact).agg(F.sum("total_revenue").alias("t"))
@@ -317,13 +321,9 @@ def revenue_consistency_check(fact: DataFrame) -> DataFrame:
         .unionByName(customer.select(F.lit("customer").alias("route"), "t"))
         .unionByName(product.select(F.lit("product").alias("route"), "t"))
     )
-    # Four rows; compare each with the fact route.
-    fact_total = F.max(F.when(F.col("route") == "fact", F.col("t"))).over(Window.partitionBy())
-    return routes.select(
-        "route",
-        F.col("t").cast("decimal(38,2)").alias("total"),
-        F.col("t").eqNullSafe(fact_total).alias("agrees"),
-    )
+    total = F.col("t").cast("decimal(38,2)")
+    expected = F.lit(fact_total).cast("decimal(38,2)")
+    return routes.select("route", total.alias("total"), total.eqNullSafe(expected).alias("agrees"))
 
 
 def run_history(run_log: DataFrame, limit: int = 10) -> DataFrame:
