@@ -71,3 +71,20 @@ def test_skew_split_lookup_matches_a_plain_left_join(spark):
     assert [tuple(sorted(r.asDict().items())) for r in got] == [tuple(sorted(r.asDict().items())) for r in want]
     plan = skew_split_lookup(big, lookup, "k", "n", hot_share=0.2)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_a_hot_day_is_written_by_several_tasks(spark, scratch, folder):
+    # A third of the rows moved onto one day; AQE may split that day's partition across tasks.
+    hot = jobs._lake(spark, folder).repartition(8).withColumn(
+        "date", F.when(F.pmod(F.hash("order_id"), F.lit(3)) == 0, F.lit(dt.date(2026, 1, 1))).otherwise(F.col("date"))
+    )
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8k")
+    try:
+        lake_ops.land_orders(hot, f"{scratch}/lake")
+    finally:
+        spark.conf.set(key, before)
+    files = lake_ops.lake_files_per_day(spark, f"{scratch}/lake")[dt.date(2026, 1, 1)]
+    assert len(files) > 1
+    assert lake_ops.read_lake(spark, f"{scratch}/lake").count() == hot.count()
