@@ -85,9 +85,20 @@ def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_positive(_facts(spark, data_dir))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """The quality report over the stored facts (the gate raises only inside a run)."""
-    return quality.quality_report(_facts(spark, data_dir), as_of or runs.utc_now().date())
+def quality_gate(
+    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, enforce: bool = False
+) -> DataFrame:
+    """The quality report over the stored facts.
+
+    With `enforce`, the report is computed once, then `QualityGateError` is
+    raised if an error-level check failed; otherwise the report is returned.
+    """
+    report = quality.quality_report(_facts(spark, data_dir), as_of or runs.utc_now().date())
+    if not enforce:
+        return report
+    rows = report.collect()
+    quality.enforce_gate(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,3 +199,16 @@ def test_money_label(spark):
 
     df = spark.createDataFrame([(Decimal("1234.5"),), (None,)], "x decimal(12,2)")
     assert [r[0] for r in df.select(money_label(F.col("x"))).collect()] == ["$1,234.50", None]
+
+
+def test_quality_gate_job_enforces_on_request(spark, data_root):
+    from ordermill import jobs
+
+    folder = f"{data_root}/sf0.001"
+    assert jobs.quality_gate(spark, folder, "2025-06-30").count() == 4
+    failing = [r for r in jobs.quality_gate(spark, folder, "2025-06-30").collect() if r["severity"] == "error" and not r["passed"]]
+    if failing:
+        with pytest.raises(quality.QualityGateError):
+            jobs.quality_gate(spark, folder, "2025-06-30", enforce=True)
+    else:
+        assert jobs.quality_gate(spark, folder, "2025-06-30", enforce=True).count() == 4
