@@ -103,12 +103,19 @@ def new_facts(batch: DataFrame, fact: DataFrame) -> DataFrame:
     Only the stored id column is read. Rows with a NULL id never match and are
     appended on every run; repeats inside the batch are all kept, so the
     uniqueness check can see them. A stored order is never corrected.
+
+    The stored ids are first cut down to the ones the batch carries (a semi
+    join whose small side is the batch, which adaptive execution broadcasts when
+    it measures small, so the stored ids are filtered where they lie instead of
+    being shuffled); the batch is then anti-joined against that small set.
     """
     facts = order_facts(batch)
+    with_id = facts.where(F.col("order_id").isNotNull())
     stored_ids = fact.select("order_id").where(F.col("order_id").isNotNull())
+    replayed = stored_ids.join(with_id.select("order_id"), "order_id", "left_semi")
     # NULL ids never match and would all hash to one shuffle partition: keep them out of the join.
     no_id = facts.where(F.col("order_id").isNull())
-    return facts.where(F.col("order_id").isNotNull()).join(stored_ids, "order_id", "left_anti").unionByName(no_id)
+    return with_id.join(replayed, "order_id", "left_anti").unionByName(no_id)
 
 
 def first_appearance_products(batch: DataFrame, dim_product: DataFrame, batch_column: str = "date") -> DataFrame:
