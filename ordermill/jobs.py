@@ -193,6 +193,19 @@ def first_seen_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.first_seen_drift(_facts(spark, data_dir), read_table(spark, data_dir, "known_customers"))
 
 
+def fact_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.fact_month_rollup(_facts(spark, data_dir))
+
+
+def orphan_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_fill_candidates(
+        _facts(spark, data_dir),
+        read_table(spark, data_dir, "known_customers"),
+        read_table(spark, data_dir, "known_products"),
+        _staged(spark, data_dir),
+    )
+
+
 def replayed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.replayed_orders(_staged(spark, data_dir), _facts(spark, data_dir))
 

@@ -366,3 +366,21 @@ def first_seen_drift(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
             F.date_diff("first_fact_date", "first_seen_date").cast("int").alias("days_diff"),
         )
     )
+
+
+def fact_month_rollup(fact: DataFrame) -> DataFrame:
+    """Per order month and payment method: orders, distinct customers, revenue and mean order value.
+
+    The monthly table behind finance reporting. Rows without an order date are
+    left out; payment methods are grouped as written (NULL forms a group).
+    """
+    return (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("month_start"), "payment_method")
+        .agg(
+            F.count("order_id").alias("total_orders"),
+            F.countDistinct("customer_id").alias("customers"),
+            F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
+            money_mean("total_amount").alias("avg_order_value"),
+        )
+    )

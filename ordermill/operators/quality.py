@@ -148,3 +148,28 @@ def check_foreign_keys(fact: DataFrame, customers: DataFrame, products: DataFram
         .unionByName(orphan_check(fact, "product_id", products, "product_id"))
         .unionByName(orphan_check(fact, "order_date", dates, "date_key"))
     )
+
+
+def orphan_fill_candidates(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, staging: DataFrame
+) -> DataFrame:
+    """Orphan customer and product keys of the facts, with how many staged rows carry each.
+
+    One row per non-null key value missing from its dimension: the fact rows
+    that reference it and the staged rows (exact text) that could supply the
+    missing dimension row on the next star build (0 when staging has none).
+    Every side is reduced to one row per key before it is joined.
+    """
+    out = None
+    for column, dim in (("customer_id", customers), ("product_id", products)):
+        used = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("fact_rows"))
+        orphans = used.join(dim.select(column).where(F.col(column).isNotNull()), column, "left_anti")
+        staged = staging.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("staged_rows"))
+        rows = orphans.join(staged, column, "left").select(
+            F.lit(column).alias("key_column"),
+            F.col(column).alias("key_value"),
+            "fact_rows",
+            F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
