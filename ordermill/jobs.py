@@ -193,6 +193,14 @@ def first_seen_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.first_seen_drift(_facts(spark, data_dir), read_table(spark, data_dir, "known_customers"))
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.customer_country_history(_lake(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.product_price_history(_lake(spark, data_dir))
+
+
 def fact_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.fact_month_rollup(_facts(spark, data_dir))
 

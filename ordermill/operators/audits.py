@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import canonical_country, canonical_payment_method, order_date_of
+from ordermill.functions import canonical_country, canonical_payment_method, money_mean, order_date_of
 from ordermill.operators.star import order_facts
 
 
@@ -145,3 +145,39 @@ def late_arrival_profile(lake: DataFrame) -> DataFrame:
         bucket(lag.between(5, 7)).alias("lag_5_to_7"),
         bucket(lag > 7).alias("lag_over_7"),
     )
+
+
+def customer_country_history(lake: DataFrame) -> DataFrame:
+    """Per customer and country (exact text): landed rows and first and last landing day.
+
+    Shows whether a customer's country changes over time, which the insert-only
+    customer dimension (country of the first order) cannot represent.
+    """
+    return (
+        lake.where(F.col("customer_id").isNotNull() & F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+        )
+    )
+
+
+def product_price_history(lake: DataFrame) -> DataFrame:
+    """Per product and landing month: landed rows with a price, and their mean, lowest and highest price.
+
+    The frozen dimension price is set from a product's first batch; this shows
+    how far the landed prices move away from it month by month.
+    """
+    price = F.col("price").cast("decimal(10,2)")
+    return (
+        lake.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+        .groupBy("product_id", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("priced_rows"),
+            money_mean(price).alias("avg_price"),
+            F.min(price).alias("min_price"),
+            F.max(price).alias("max_price"),
+        )
+    )
