@@ -61,6 +61,7 @@ def new_customers(batch: DataFrame, dim_customer: DataFrame) -> DataFrame:
             F.col("order_timestamp").alias("ts"),
             F.col("order_id").isNull().alias("no_id"),
             F.col("order_id").alias("order_id"),
+            F.col("country").isNull().alias("no_country"),
             F.col("country").alias("country"),
         )
     )

@@ -212,3 +212,13 @@ def test_quality_gate_job_enforces_on_request(spark, data_root):
             jobs.quality_gate(spark, folder, "2025-06-30", enforce=True)
     else:
         assert jobs.quality_gate(spark, folder, "2025-06-30", enforce=True).count() == 4
+
+
+def test_first_order_ties_prefer_a_known_country(spark):
+    # Made-up rows for the test: the same order twice, once without a country.
+    rows = [
+        ("o1", "c1", "p1", "2026-01-03T09:00:00", Decimal("1.00"), 1, "paypal", None, D("2026-01-03")),
+        ("o1", "c1", "p1", "2026-01-03T09:00:00", Decimal("1.00"), 1, "paypal", "FR", D("2026-01-03")),
+    ]
+    got = star.new_customers(spark.createDataFrame(rows, schemas.STAGING), schemas.empty(spark, schemas.DIM_CUSTOMER))
+    assert [tuple(r) for r in got.collect()] == [("c1", "FR", D("2026-01-03"))]
