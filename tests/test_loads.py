@@ -191,3 +191,30 @@ def test_day_by_day_loads_equal_one_load(spark, scratch):
     assert again == {"dim_customer": 0, "dim_product": 0, "dim_date": 0, "fact_orders": 0}
     assert len(table(daily, "pipeline_runs")) == 4
     assert star_ops.new_facts(lake, once.read("fact_orders")).count() == 0
+
+
+def test_quarantine_split_is_an_exact_round_trip(spark, data_root):
+    from ordermill import jobs
+
+    folder = f"{data_root}/odd"
+    quarantined = jobs.quarantine_invalid_orders(spark, folder)
+    root = quarantined.inputFiles()[0].split("/quarantine/")[0]
+    ready = lake_ops.read_lake(spark, f"{root}/ready")
+    landed = jobs._lake(spark, folder)
+    from collections import Counter
+
+    both = Counter(map(tuple, ready.collect())) + Counter(map(tuple, quarantined.drop("reason").collect()))
+    assert both == Counter(map(tuple, landed.collect()))
+    counts = {r["reason"]: r["rows"] for r in jobs.quarantine_reason_counts(spark, folder).collect()}
+    assert sum(counts.values()) == quarantined.count()
+    assert set(counts) <= {"null_order_id", "bad_timestamp", "missing_amount", "non_positive_amount"}
+
+
+def test_warehouse_sql_with_named_parameters(spark, scratch, lake):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    runs.incremental_load(wh, lake_ops.read_lake(spark, lake))
+    got = wh.sql(
+        "SELECT date, COUNT(*) AS n FROM staging_orders WHERE date >= :d GROUP BY date ORDER BY date",
+        {"d": dt.date(2026, 1, 4)},
+    ).collect()
+    assert [(r["date"], r["n"]) for r in got] == [(D("2026-01-04"), 2), (D("2026-01-06"), 2)]
