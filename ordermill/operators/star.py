@@ -2,9 +2,10 @@
 
 Dimensions are insert-only: a key already present is never updated. Each
 loader returns the rows to append; `plans.runs.build_star` writes them.
-All four loaders aggregate before they join, so a customer or product holding a
-large share of the orders is reduced to one row by partial (map-side)
-aggregation before any shuffle that is keyed on it.
+The three dimension loaders aggregate before they join, so a customer or
+product holding a large share of the orders is reduced to one row by partial
+(map-side) aggregation before any shuffle keyed on it. The fact loader keys on
+the order id, which is spread evenly; its NULL ids are kept out of the join.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def new_customers(batch: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
     Country and first-seen date come from the customer's first order: smallest
     order date, then order timestamp text, then order id, NULLs last in each.
-    The first order is found with a `min` over a struct, which aggregates
-    partially on every task instead of sorting each customer's rows.
+    The first order is found with a `min` over a struct, aggregated partially on
+    every task, so a customer's rows are never gathered into one task.
     """
     d = order_date_of("order_timestamp")
     first = F.min(
@@ -113,7 +114,8 @@ def new_facts(batch: DataFrame, fact: DataFrame) -> DataFrame:
     facts = order_facts(batch)
     with_id = facts.where(F.col("order_id").isNotNull())
     stored_ids = fact.select("order_id").where(F.col("order_id").isNotNull())
-    replayed = stored_ids.join(with_id.select("order_id"), "order_id", "left_semi")
+    # Distinct batch ids: an id with many copies is one row before any shuffle.
+    replayed = stored_ids.join(with_id.select("order_id").distinct(), "order_id", "left_semi")
     # NULL ids never match and would all hash to one shuffle partition: keep them out of the join.
     no_id = facts.where(F.col("order_id").isNull())
     return with_id.join(replayed, "order_id", "left_anti").unionByName(no_id)
