@@ -54,8 +54,7 @@ def open_warehouse(spark: SparkSession, data_dir: str, job: str, tables: list[st
     Every other warehouse table starts empty (it reads as empty until written).
     """
     wh = Warehouse(spark, new_workspace(spark, job) + "/warehouse")
-    for name in tables:
-        wh.overwrite(name, read_table(spark, data_dir, WAREHOUSE_SEEDS[name]))
+    wh.overwrite_all({name: read_table(spark, data_dir, WAREHOUSE_SEEDS[name]) for name in tables})
     return wh
 
 

@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,26 +88,23 @@ class StarResult:
 def build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = False) -> StarResult:
     """Extend the dimensions, then the fact table, from a staging batch.
 
-    Customers, products and dates are appended first and the facts last, each
-    table written once. Only unseen keys are inserted, so a second run over the
+    Customers, products and dates are appended first (concurrently, as they are
+    independent) and the facts last, once all three are written; each table is
+    written once. Only unseen keys are inserted, so a second run over the
     same batch adds nothing but the NULL-id fact rows again. With
     `keep_appended_facts`, the fact rows are materialized before they are
     appended and returned, which lets a caller inspect exactly what this run added.
     """
-    # The four loaders each read the batch: keep it after the first read. A lost
-    # executor's blocks are recomputed from the batch's source files.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _build_star(wh, batch, keep_appended_facts)
-    finally:
-        batch.unpersist()
-
-
-def _build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool) -> StarResult:
-    added: dict[str, int] = {}
-    added["dim_customer"] = wh.append("dim_customer", star.new_customers(batch, wh.read("dim_customer")))
-    added["dim_product"] = wh.append("dim_product", star.new_products(batch, wh.read("dim_product")))
-    added["dim_date"] = wh.append("dim_date", star.new_dates(batch, wh.read("dim_date")))
+    # Each loader reads only the batch columns it needs straight from Parquet;
+    # caching the whole batch would cost more than these pruned re-reads.
+    # The three dimension appends are independent of one another: run them as concurrent jobs.
+    added = wh.append_all(
+        {
+            "dim_customer": star.new_customers(batch, wh.read("dim_customer")),
+            "dim_product": star.new_products(batch, wh.read("dim_product")),
+            "dim_date": star.new_dates(batch, wh.read("dim_date")),
+        }
+    )
     facts = star.new_facts(batch, wh.read("fact_orders"))
     if keep_appended_facts:
         facts = wh.materialize(facts, "appended_facts")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,6 +105,27 @@ class Warehouse:
         """Replace the whole table with `df`. Returns the rows written."""
         return self._write(name, df, "overwrite")
 
+    def append_all(self, batches: dict[str, DataFrame]) -> dict[str, int]:
+        """Append to several tables at once, as concurrent Spark jobs. Returns rows per table.
+
+        The writes must not depend on one another (each reads nothing the others
+        write). Every write finishes before this returns; the first error, if
+        any, is raised after all have finished.
+        """
+        return self._concurrently(batches, self.append)
+
+    def overwrite_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables at once, as concurrent Spark jobs. Returns rows per table."""
+        return self._concurrently(tables, self.overwrite)
+
+    @staticmethod
+    def _concurrently(work: dict[str, DataFrame], write) -> dict[str, int]:
+        if not work:
+            return {}
+        with ThreadPoolExecutor(max_workers=len(work)) as pool:
+            futures = {name: pool.submit(write, name, df) for name, df in work.items()}
+        return {name: f.result() for name, f in futures.items()}
+
     def overwrite_partitions(self, name: str, df: DataFrame) -> int:
         """Replace only the partitions `df` has rows for; all others stay as stored."""
         return self._write(name, df, "overwrite", dynamic=True)
