@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +86,9 @@ class StarResult:
     appended_facts: DataFrame | None = None
 
 
-def build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = False) -> StarResult:
+def build_star(
+    wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = False, cache_batch: bool = False
+) -> StarResult:
     """Extend the dimensions, then the fact table, from a staging batch.
 
     Customers, products and dates are appended first (concurrently, as they are
@@ -94,9 +97,23 @@ def build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = Fals
     same batch adds nothing but the NULL-id fact rows again. With
     `keep_appended_facts`, the fact rows are materialized before they are
     appended and returned, which lets a caller inspect exactly what this run added.
+
+    By default each loader reads only the batch columns it needs straight from
+    Parquet. With `cache_batch`, the batch is read once into executor memory and
+    disk first (worth it when it spans many small files, as a day-partitioned
+    staging table does); a lost executor's blocks are recomputed from the files.
     """
-    # Each loader reads only the batch columns it needs straight from Parquet;
-    # caching the whole batch would cost more than these pruned re-reads.
+    if not cache_batch:
+        return _build_star(wh, batch, keep_appended_facts)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch.count()  # fill the cache once, before the concurrent loaders read it
+        return _build_star(wh, batch, keep_appended_facts)
+    finally:
+        batch.unpersist()
+
+
+def _build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool) -> StarResult:
     # The three dimension appends are independent of one another: run them as concurrent jobs.
     added = wh.append_all(
         {
@@ -144,7 +161,7 @@ def recover_star(wh: Warehouse) -> StarResult:
     rerun must read all of staging, not only the newest days. Dimension rows
     written before the stop are seen and not added again.
     """
-    return build_star(wh, wh.read("staging_orders"), keep_appended_facts=True)
+    return build_star(wh, wh.read("staging_orders"), keep_appended_facts=True, cache_batch=True)
 
 
 # --- metrics ---------------------------------------------------------------------
@@ -215,7 +232,7 @@ def _run(
         staging = wh.read("staging_orders")
         if batch_after is not None:
             staging = staging.where(F.col("date") > F.lit(batch_after))
-        result.star = build_star(wh, staging)
+        result.star = build_star(wh, staging, cache_batch=True)
         report = quality.quality_report(wh.read("fact_orders"), as_of).collect()
         result.report = report
         quality.enforce_gate(report)
