@@ -218,3 +218,16 @@ def test_warehouse_sql_with_named_parameters(spark, scratch, lake):
         {"d": dt.date(2026, 1, 4)},
     ).collect()
     assert [(r["date"], r["n"]) for r in got] == [(D("2026-01-04"), 2), (D("2026-01-06"), 2)]
+
+
+def test_concurrent_appends_finish_and_raise_the_error(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    good = spark.createDataFrame([("p1", Decimal("1.00"))], schemas.DIM_PRODUCT)
+    bad = spark.createDataFrame([("x",)], "unexpected string")
+    with pytest.raises(Exception):
+        wh.append_all({"dim_product": good, "dim_customer": bad})
+    assert [tuple(r) for r in wh.read("dim_product").collect()] == [("p1", Decimal("1.00"))]
+    assert wh.append_all({"dim_product": good, "dim_date": schemas.empty(spark, schemas.DIM_DATE)}) == {
+        "dim_product": 1,
+        "dim_date": 0,
+    }
