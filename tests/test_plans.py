@@ -88,3 +88,19 @@ def test_a_hot_day_is_written_by_several_tasks(spark, scratch, folder):
     files = lake_ops.lake_files_per_day(spark, f"{scratch}/lake")[dt.date(2026, 1, 1)]
     assert len(files) > 1
     assert lake_ops.read_lake(spark, f"{scratch}/lake").count() == hot.count()
+
+
+@pytest.mark.parametrize("name", ["order_facts", "partition_date_mismatch", "run_duration_summary", "calendar_attributes"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, folder, name):
+    from ordermill.operators.sql import oracle_statements
+    from ordermill.testing import diff, duckdb_rows
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    try:
+        got = getattr(jobs, name)(spark, folder).collect()
+    finally:
+        spark.conf.set(key, before)
+    _, ref = duckdb_rows(folder, oracle_statements()[name])
+    assert not diff(got, ref), diff(got, ref)
