@@ -94,8 +94,8 @@ def _number(value: Column, key: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.length(digits) - 1)
         valid = _check_digit(body) == F.right(digits, F.lit(1))
         checked = _let(_permute_digits(body, F.concat(key, F.lit("card"))), lambda b: F.concat(b, _check_digit(b)))
-        # A number that fails the check may become any number of its length that fails it too: walk on until one does.
-        plain = F.concat(_permute_digits(body, F.concat(key, F.lit("number"))), F.lit(""))
+        # A number that fails the check becomes one that fails it by as much, so the two kinds never meet.
+        plain = _permute_digits(body, F.concat(key, F.lit("number")))
         shift = F.pmod(F.right(digits, F.lit(1)).cast("int") - _check_digit(body).cast("int"), F.lit(10))
         unchecked = _let(plain, lambda b: F.concat(b, F.pmod(_check_digit(b).cast("int") + shift, F.lit(10)).cast("string")))
         return F.when(valid, checked).otherwise(unchecked)
