@@ -79,7 +79,7 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and whether the quality rules keep it."""
-    judged = quality_votes.judge(_table(spark, data_dir, "documents"), new_workspace(spark, "quality"))
+    judged = quality_votes.judge(_table(spark, data_dir, "documents").select("doc_id", "text"), new_workspace(spark, "quality"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *(f"measures.{c}" for c in counts), "base_failed", "kept", "quality")
 

@@ -162,13 +162,15 @@ def base_failed() -> Column:
 
 
 def judge(docs: DataFrame, workspace: str) -> DataFrame:
-    """Judge every document: `doc_id`, `measures`, `votes`, `quality` (posterior), `base_failed`, `kept`.
+    """Judge every document by its `text`.
 
-    Reads `doc_id` and `text`; one row per input row. NULL and empty texts have
-    no words and fail the base rule. An empty table gives an empty result. The
+    Returns one row per input row: the columns of `docs` but `text`, and
+    `measures`, `votes`, `quality` (the posterior), `base_failed` and `kept`,
+    which replace input columns of those names. NULL and empty texts have no
+    words and fail the base rule. An empty table gives an empty result. The
     measures are written under `workspace`, so texts are read once.
     """
-    rows = materialize(measured(docs.select("doc_id", "text")).drop("text"), f"{workspace}/measures")
+    rows = materialize(measured(docs).drop("text"), f"{workspace}/measures")
     model = fit_votes(rows)
     return (
         rows.withColumn("votes", votes())
@@ -178,14 +180,10 @@ def judge(docs: DataFrame, workspace: str) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, workspace: str) -> DataFrame:
     """The rows and columns of `docs` whose text is of good quality.
 
-    Texts are read twice, once to weigh the rules and once to filter, so no
-    join by id is needed and repeated ids are judged by their own text. An
-    input column named `measures` survives unchanged.
+    Rows travel whole, so repeated ids are each judged by their own text and no
+    column name clashes.
     """
-    whole = docs.select(F.struct("*").alias("_row"), F.col("text").alias("text"))
-    rows = measured(whole)
-    good = fit_votes(rows).posterior(votes()) >= 0.5
-    return rows.where(~base_failed() & good).select("_row.*")
+    return judge(docs.select(F.struct("*").alias("row"), "text"), workspace).where("kept").select("row.*")
