@@ -169,26 +169,26 @@ def pack(pieces: DataFrame, workspace: str, capacity: int = 4096) -> DataFrame:
     written under `workspace` once; leave out wide columns that are not needed.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), f"{workspace}/pieces")
+    # Rows travel whole in one column, so that no column name clashes.
+    whole = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    pieces = materialize(whole, f"{workspace}/pieces")
     # Documents of one length are ranked in buckets, so that no length, however common, is ranked by one task.
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     buckets = spark.createDataFrame(
         [(n, 1 + c // ROWS_PER_BUCKET) for n, c in counts.items()], "length long, buckets long"
     )
-    order = F.pmod(F.xxhash64("doc_id", "piece"), F.col("buckets"))
-    dealt = pieces.join(F.broadcast(buckets), "length").withColumn("bucket", order).drop("buckets")
+    bucket = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("buckets"))
+    dealt = pieces.join(F.broadcast(buckets), "length").withColumn("bucket", bucket).drop("buckets")
     sizes = dealt.groupBy("length", "bucket").agg(F.count("*").alias("rows"))
     before = sizes.selectExpr(
         "length", "bucket", "sum(rows) OVER (PARTITION BY length ORDER BY bucket) - rows AS ranked_before"
     )
     ranked = dealt.selectExpr(
-        "*", "row_number() OVER (PARTITION BY length, bucket ORDER BY doc_id, piece) - 1 AS rank_in_bucket"
+        "*", "row_number() OVER (PARTITION BY length, bucket ORDER BY row.doc_id, row.piece) - 1 AS rank_in_bucket"
     ).join(before, ["length", "bucket"])
     place = _placer(plan_packing(counts, capacity))
     placed = ranked.withColumn("place", place("length", F.col("ranked_before") + F.col("rank_in_bucket")))
-    return placed.select(
-        *(F.col(c) for c in pieces.columns), F.col("place.sequence_id").alias("sequence_id"), F.col("place.offset").alias("offset")
-    )
+    return placed.select("row.*", F.col("place.sequence_id").alias("sequence_id"), F.col("place.offset").alias("offset"))
 
 
 def _placer(plan: list[tuple[int, int, int, int, int, int]]):

@@ -64,6 +64,11 @@ def fingerprint_of(text: Column, shingle_words: int = 3, seed: int = 42) -> Colu
     return fingerprints(text.cast("binary"))
 
 
+def differing_bits(a: int, b: int) -> int:
+    """Hamming distance of two 64-bit values, signed or not."""
+    return ((a ^ b) & (2**64 - 1)).bit_count()
+
+
 class BKTree:
     """64-bit values in a tree whose edges carry the Hamming distance between parent and child."""
 
@@ -75,7 +80,7 @@ class BKTree:
             self._root = (value, {})
             return
         node = self._root
-        while (distance := (node[0] ^ value).bit_count()) in node[1]:
+        while (distance := differing_bits(node[0], value)) in node[1]:
             node = node[1][distance]
         if distance:
             node[1][distance] = (value, {})
@@ -85,7 +90,7 @@ class BKTree:
         found, todo = [], [self._root] if self._root else []
         while todo:
             there, children = todo.pop()
-            distance = (there ^ value).bit_count()
+            distance = differing_bits(there, value)
             if distance <= radius:
                 found.append(there)
             for edge, child in children.items():

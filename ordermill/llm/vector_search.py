@@ -33,19 +33,22 @@ CONFIDENCE = 2.1
 THRESHOLD_ROWS = 4_096
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def usable(vectors: DataFrame, size: int | None = None) -> DataFrame:
     """`vec_id` and `embedding` (array of double) without those that have no direction or no length.
 
     Left out: NULL, empty and zero vectors, those that hold a NULL or a value
     that is not finite, rows without an id, and vectors of another length than
-    most have (of two equally common lengths, the smaller is kept).
+    `size`, by default the length that most have (of equally common ones, the
+    smallest).
     """
     clean = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where(
         "vec_id IS NOT NULL AND embedding IS NOT NULL "
         "AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('inf')) AND exists(embedding, x -> x != 0)"
     )
-    common = clean.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return clean.where(F.size("embedding") == (common["size"] if common else 0))
+    if size is None:
+        common = clean.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        size = common["size"] if common else 0
+    return clean.where(F.size("embedding") == size)
 
 
 def centroids_of(sample: np.ndarray, lists: int, rounds: int = 12, seed: int = 7) -> np.ndarray:
@@ -177,7 +180,7 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow().column(0).combine_chunks()
     points = _lifted(sample.flatten().to_numpy().reshape(len(sample), -1), stats.bound)
-    asked = usable(queries).where(F.size("embedding") == points.shape[1] - 1)
+    asked = usable(queries, points.shape[1] - 1)
     centroids = centroids_of(points, min(len(points), max_lists, max(1, math.isqrt(stats.n))))
     lists = _distances(points, centroids).argmin(axis=1)
     probes = _probes_for(recall, points, lists, centroids, k)
