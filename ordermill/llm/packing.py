@@ -25,7 +25,7 @@ ROWS_PER_BUCKET = 4_000
 
 
 @lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: bytes) -> WordMemo:
+def word_ids(tokenizer_json: bytes) -> WordMemo:
     """Words to their ids (little-endian unsigned 32-bit), encoded once by the tokenizers library."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -71,7 +71,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     stride, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _word_ids(model.value)
+        memo = word_ids(model.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

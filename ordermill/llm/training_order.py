@@ -19,8 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.packing import _word_ids
-from ordermill.sources.workspace import materialize
+from ordermill.llm.packing import word_ids
 
 ROUNDS = 6
 
@@ -75,7 +74,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, part = _word_ids(model.value), TaskContext.get().partitionId()
+        memo, part = word_ids(model.value), TaskContext.get().partitionId()
         end, stride, left, number = np.array([end_id], "<u2").tobytes(), 2 * length, b"", 0
 
         def cut(ids: bytes) -> pa.RecordBatch:
@@ -114,12 +113,15 @@ def write_in_training_order(
     `ids_crc32` and `part` and `number` (which sequence it is). An empty table
     gives an empty result.
     """
-    sequences = materialize(token_sequences(docs, tokenizer_path, length), f"{workspace}/sequences")
+    folder = f"{workspace}/sequences"
+    token_sequences(docs, tokenizer_path, length).write.option("compression", "zstd").parquet(folder)
+    sequences = docs.sparkSession.read.parquet(folder)
     parts = sequences.groupBy("part").agg(F.count("*").alias("rows"))
     total = parts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     before = parts.selectExpr("part", "sum(rows) OVER (ORDER BY part) - rows AS rows_before")
+    # One row of two numbers per task that encoded documents, so its size is that of the task list.
     placed = (
-        sequences.join(before, "part")
+        sequences.join(F.broadcast(before), "part")
         .withColumn("slot", slot_of(F.col("rows_before") + F.col("number"), max(1, total), key))
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
     )
