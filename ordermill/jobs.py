@@ -507,9 +507,9 @@ def publish_lake_day(spark: SparkSession, lake_path: str, rows: DataFrame, day)
     return lake_ops.read_lake(spark, lake_path, [day])
 
 
-def compact_lake_partitions(spark: SparkSession, lake_path: str, max_files_per_day: int = 1) -> DataFrame:
+def compact_lake_partitions(spark: SparkSession, lake_path: str, file_bytes: int = 128 * 2**20) -> DataFrame:
     """Compact an existing lake's day folders; returns the lake read back."""
-    lake_ops.compact_partitions(spark, lake_path, max_files_per_day)
+    lake_ops.compact_partitions(spark, lake_path, file_bytes)
     return lake_ops.read_lake(spark, lake_path)
 
 

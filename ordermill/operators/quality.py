@@ -23,7 +23,7 @@ def _as_date(d: dt.date | str) -> dt.date:
 
 def check_not_null(fact: DataFrame, key: str = "order_id") -> DataFrame:
     """Rows whose key is NULL (empty text is not NULL); fails above 0."""
-    return fact.agg(F.count_if(F.col(key).isNull()).alias("null_order_id_count")).withColumn(
+    return fact.where(F.col(key).isNull()).agg(F.count("*").alias("null_order_id_count")).withColumn(
         "passed", F.col("null_order_id_count") == 0
     )
 
@@ -41,14 +41,14 @@ def check_unique(fact: DataFrame, key: str = "order_id") -> DataFrame:
 def check_freshness(fact: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Rows dated on the as-of day; fails at 0."""
     day = _as_date(as_of)
-    return fact.agg(F.count_if(F.col("order_date") == F.lit(day)).alias("rows_on_day")).select(
+    return fact.where(F.col("order_date") == F.lit(day)).agg(F.count("*").alias("rows_on_day")).select(
         F.lit(day).alias("as_of"), "rows_on_day", (F.col("rows_on_day") > 0).alias("passed")
     )
 
 
 def check_positive(fact: DataFrame) -> DataFrame:
     """Rows with an amount at or below 0 (NULL amounts not counted); only ever warns."""
-    return fact.agg(F.count_if(F.col("total_amount") <= 0).alias("non_positive_count")).withColumn(
+    return fact.where(F.col("total_amount") <= 0).agg(F.count("*").alias("non_positive_count")).withColumn(
         "passed", F.col("non_positive_count") == 0
     )
 

@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,34 +85,17 @@ class StarResult:
     appended_facts: DataFrame | None = None
 
 
-def build_star(
-    wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = False, cache_batch: bool = False
-) -> StarResult:
+def build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool = False) -> StarResult:
     """Extend the dimensions, then the fact table, from a staging batch.
 
     Customers, products and dates are appended first (concurrently, as they are
     independent) and the facts last, once all three are written; each table is
-    written once. Only unseen keys are inserted, so a second run over the
-    same batch adds nothing but the NULL-id fact rows again. With
-    `keep_appended_facts`, the fact rows are materialized before they are
-    appended and returned, which lets a caller inspect exactly what this run added.
-
-    By default each loader reads only the batch columns it needs straight from
-    Parquet. With `cache_batch`, the batch is read once into executor memory and
-    disk first (worth it when it spans many small files, as a day-partitioned
-    staging table does); a lost executor's blocks are recomputed from the files.
+    written once, from the batch columns that it needs. Only unseen keys are
+    inserted, so a second run over the same batch adds nothing but the NULL-id
+    fact rows again. With `keep_appended_facts`, the fact rows are materialized
+    before they are appended and returned, which lets a caller inspect exactly
+    what this run added.
     """
-    if not cache_batch:
-        return _build_star(wh, batch, keep_appended_facts)
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch.count()  # fill the cache once, before the concurrent loaders read it
-        return _build_star(wh, batch, keep_appended_facts)
-    finally:
-        batch.unpersist()
-
-
-def _build_star(wh: Warehouse, batch: DataFrame, keep_appended_facts: bool) -> StarResult:
     # The three dimension appends are independent of one another: run them as concurrent jobs.
     added = wh.append_all(
         {
@@ -161,7 +143,7 @@ def recover_star(wh: Warehouse) -> StarResult:
     rerun must read all of staging, not only the newest days. Dimension rows
     written before the stop are seen and not added again.
     """
-    return build_star(wh, wh.read("staging_orders"), keep_appended_facts=True, cache_batch=True)
+    return build_star(wh, wh.read("staging_orders"), keep_appended_facts=True)
 
 
 # --- metrics ---------------------------------------------------------------------
@@ -215,6 +197,25 @@ class RunResult:
     star: StarResult | None = None
 
 
+_BUILD_NOTES = "at timestamp_ntz, event string, after date"
+
+
+def _note_build(wh: Warehouse, event: str, after: dt.date | None = None) -> None:
+    """Note that days after `after` (None: any day) are being loaded, or that the star has them."""
+    note = wh.spark.createDataFrame([(utc_now(), event, after)], _BUILD_NOTES)
+    note.coalesce(1).write.mode("append").parquet(f"{wh.root}/_build_notes")
+
+
+def unbuilt_after(wh: Warehouse) -> dt.date | None:
+    """The day after which staging may hold days that no finished star build has seen; None for any day."""
+    notes = wh.spark.read.schema(_BUILD_NOTES).parquet(f"{wh.root}/_build_notes")
+    built = notes.where("event = 'built'").agg(F.max("at")).first()[0]
+    loads = notes.where("event = 'loading'")
+    pending = loads if built is None else loads.where(F.col("at") > F.lit(built))
+    seen = pending.agg(F.min("after").alias("day"), F.count_if(F.col("after").isNull()).alias("any_day")).first()
+    return None if seen.any_day else seen.day
+
+
 def _run(
     wh: Warehouse,
     dag_name: str,
@@ -222,17 +223,20 @@ def _run(
     as_of: dt.date,
     run_id: str | None,
     clock,
-    batch_after: dt.date | None = None,
+    loads_after: dt.date | None = None,
+    new_days_only: bool = False,
 ) -> RunResult:
     run_id = run_id or str(uuid.uuid4())
     start = clock()
     result = RunResult(run_id, "failed", 0)
     try:
+        _note_build(wh, "loading", loads_after)
         result.rows_loaded = load()
         staging = wh.read("staging_orders")
-        if batch_after is not None:
-            staging = staging.where(F.col("date") > F.lit(batch_after))
-        result.star = build_star(wh, staging, cache_batch=True)
+        if new_days_only and (after := unbuilt_after(wh)) is not None:
+            staging = staging.where(F.col("date") > F.lit(after))
+        result.star = build_star(wh, staging)
+        _note_build(wh, "built")
         report = quality.quality_report(wh.read("fact_orders"), as_of).collect()
         result.report = report
         quality.enforce_gate(report)
@@ -260,16 +264,14 @@ def run_daily(
     the daily metrics only when the gate passes, and logs the run as success or
     failed (the error is raised again after logging). Safe to rerun after a stop.
 
-    With `new_days_only`, the star is extended from the days this run loaded
-    (a partition-pruned read of staging) instead of all of staging: the same
-    result when every earlier run finished, at a cost that follows the day's
-    volume rather than the whole history. After an interrupted run, use the
-    default (or `recover_star`) once.
+    With `new_days_only`, the star is extended from the days loaded since the last
+    finished star build (a partition-pruned read of staging) instead of all of
+    staging: the same result, at a cost that follows the new days' volume rather
+    than the whole history. The days of an interrupted run are among them.
     """
     day = lake_ops.as_date(as_of) if as_of else clock().date()
-    # Without a mark every staged row is new, so no filter is needed.
-    after = high_water_mark(wh) if new_days_only else None
-    return _run(wh, DAILY_JOB, lambda: incremental_load(wh, lake)[0], day, run_id, clock, after)
+    load = lambda: incremental_load(wh, lake)[0]
+    return _run(wh, DAILY_JOB, load, day, run_id, clock, high_water_mark(wh), new_days_only)
 
 
 def run_backfill(

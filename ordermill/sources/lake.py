@@ -58,11 +58,12 @@ def land_orders(orders: DataFrame, lake_path: str) -> None:
 def publish_partition(rows: DataFrame, day: DateLike, lake_path: str) -> None:
     """File existing order rows in the lake under `day`, whatever dates they carry.
 
-    Any `date` column in `rows` is replaced by `day`; the day's folder is replaced
-    and no other day changes.
+    Any `date` column in `rows` is replaced by `day`. Afterwards the day holds
+    exactly these rows, so none if `rows` is empty; no other day changes.
     """
-    base = rows.drop("date") if "date" in rows.columns else rows
-    land_orders(base.withColumn("date", F.lit(as_date(day))), lake_path)
+    dated = schemas.conform(rows.drop("date").withColumn("date", F.lit(as_date(day))), schemas.LAKE)
+    folder = f"{lake_path.rstrip('/')}/date={as_date(day).isoformat()}"
+    dated.drop("date").hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def available_partitions(lake: DataFrame) -> DataFrame:
@@ -111,35 +112,36 @@ def lake_rows_between(lake: DataFrame, start: DateLike, end: DateLike) -> DataFr
     return lake.where(F.col("date").between(as_date(start), as_date(end)))
 
 
-def lake_files_per_day(spark: SparkSession, lake_path: str) -> dict[dt.date, list[str]]:
-    """Data files of each day folder, from the lake's file listing (no rows are read)."""
-    files = read_lake(spark, lake_path).inputFiles()
-    out: dict[dt.date, list[str]] = {}
-    for f in files:
-        part = [p for p in f.split("/") if p.startswith("date=")]
-        if part:
-            out.setdefault(dt.date.fromisoformat(part[-1][5:]), []).append(f)
-    return out
+def lake_files_per_day(lake: DataFrame) -> DataFrame:
+    """Number (`files`) and total size (`bytes`) of each day's data files; no column of the files is read."""
+    files = lake.select("date", "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy("date").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact_partitions(spark: SparkSession, lake_path: str, max_files_per_day: int = 1) -> list[dt.date]:
-    """Rewrite each day holding more than `max_files_per_day` files into few larger files.
+def compact_partitions(spark: SparkSession, lake_path: str, file_bytes: int = 128 * 2**20) -> list[dt.date]:
+    """Rewrite each day that has more files than its size needs at `file_bytes` each.
 
-    Only days over the limit are read and rewritten; rows and values are kept
-    exactly. The rewritten days are first copied to a hidden folder inside the
-    lake, which cuts the plan's link to the files being replaced, and then
-    replace their folders by dynamic partition overwrite: each day is swapped as
-    a unit, so a reader sees either the old or the new files of a day. The copy
-    is removed afterwards.
+    A rewritten day has at most the needed number of files, so a large day is not
+    rewritten again on the next run. Rows and values are kept exactly. The rows
+    are first copied to a hidden folder inside the lake, which cuts the plan's
+    link to the files being replaced, and then replace their days' folders. Run
+    it while nothing reads those days: a folder is missing for the moment
+    between its removal and the move of the new one into its place.
     Returns the days rewritten.
     """
-    per_day = lake_files_per_day(spark, lake_path)
-    days = sorted(d for d, fs in per_day.items() if len(fs) > max_files_per_day)
+    needed = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1)).cast("int")
+    crowded = lake_files_per_day(read_lake(spark, lake_path)).withColumn("needed", needed).where("files > needed").collect()
+    days = sorted(r.date for r in crowded)
     if not days:
         return []
     # A hidden folder (leading underscore) inside the lake: readers of the lake skip it.
     copy = f"{lake_path.rstrip('/')}/_compaction-{uuid.uuid4().hex}"
     rows = materialize(read_lake(spark, lake_path, days), copy)
-    land_orders(rows, lake_path)
+    counts = spark.createDataFrame([(r.date, r.needed) for r in crowded], "date date, needed int")
+    dealt = rows.join(F.broadcast(counts), "date").withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.col("needed")))
+    (
+        dealt.repartition("date", "part").select(*schemas.LAKE.fieldNames())
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(lake_path)
+    )
     remove_own_folder(spark, copy)
     return days

@@ -91,11 +91,10 @@ def stream_daily_metrics(
     """Daily order counts and revenue by order date, kept current from the landing stream.
 
     A row is dropped when its order date is NULL or it landed more than
-    `max_lag_days` days after its order date. The aggregation state is keyed by
-    order date and evicted by a watermark on the order date with
-    `max_lag_days` plus two days of slack, which covers timestamps that slip
-    past midnight. Each micro-batch writes the days it changed; read the current
-    table with `read_daily_metrics_sink`.
+    `max_lag_days` days after its order date. That rule alone decides, so the
+    result does not depend on how rows fall into micro-batches. The state is one
+    row per order date, small enough to keep for good. Each micro-batch writes
+    the days it changed; read the current table with `read_daily_metrics_sink`.
     """
     rows = lake_stream(spark, lake_path, max_files_per_trigger)
     od = order_date_of("order_timestamp")
@@ -106,14 +105,11 @@ def stream_daily_metrics(
         line_total(F.col("price").cast("decimal(10,2)"), F.col("quantity")).alias("amount"),
     ).where(F.col("order_date").isNotNull() & (F.date_diff("date", "order_date") <= max_lag_days))
     agg = (
-        kept.withColumn("event_time", F.col("order_date").cast("timestamp"))
-        .withWatermark("event_time", f"{max_lag_days + 2} days")
-        .groupBy("event_time", "order_date")
+        kept.groupBy("order_date")
         .agg(
             F.count("order_id").alias("total_orders"),
             F.sum("amount").cast("decimal(38,2)").alias("revenue"),
         )
-        .drop("event_time")
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_path))
     return _start(writer, checkpoint, available_now, processing_time).start()

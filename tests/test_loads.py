@@ -101,9 +101,9 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     path = f"{scratch}/small"
     orders(spark, ["2026-01-03", "2026-01-04"], per_day=40).repartition(8).write.partitionBy("date").parquet(path)
     before = sorted(tuple(r) for r in lake_ops.read_lake(spark, path).collect())
-    assert max(len(f) for f in lake_ops.lake_files_per_day(spark, path).values()) > 1
+    assert lake_ops.lake_files_per_day(lake_ops.read_lake(spark, path)).agg(F.max("files")).first()[0] > 1
     assert lake_ops.compact_partitions(spark, path) == [D("2026-01-03"), D("2026-01-04")]
-    assert all(len(f) == 1 for f in lake_ops.lake_files_per_day(spark, path).values())
+    assert {r.files for r in lake_ops.lake_files_per_day(lake_ops.read_lake(spark, path)).collect()} == {1}
     assert sorted(tuple(r) for r in lake_ops.read_lake(spark, path).collect()) == before
     assert lake_ops.compact_partitions(spark, path) == []
 
@@ -231,3 +231,38 @@ def test_concurrent_appends_finish_and_raise_the_error(spark, scratch):
         "dim_product": 1,
         "dim_date": 0,
     }
+
+
+def test_compaction_leaves_a_large_day_alone_once_it_is_done(spark, scratch):
+    path = f"{scratch}/large"
+    orders(spark, ["2026-01-03"], per_day=400).repartition(8).write.partitionBy("date").parquet(path)
+    size = lake_ops.lake_files_per_day(lake_ops.read_lake(spark, path)).first().bytes
+    lake_ops.compact_partitions(spark, path, file_bytes=size // 3)
+    left = 10
+    while days := lake_ops.compact_partitions(spark, path, file_bytes=size // 3):
+        assert days and (left := left - 1)  # every rewrite leaves fewer files, so this ends
+    assert lake_ops.read_lake(spark, path).count() == 400
+
+
+def test_publishing_no_rows_empties_the_day(spark, scratch, lake):
+    lake_ops.publish_partition(orders(spark, ["2026-02-01"]).limit(0), "2026-01-04", lake)
+    days = [r.date for r in lake_ops.available_partitions(lake_ops.read_lake(spark, lake)).collect()]
+    assert days == [D("2026-01-03"), D("2026-01-06")]
+
+
+def test_days_of_an_interrupted_run_reach_the_facts(spark, scratch, lake, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = lake_ops.lake_rows_between(lake_ops.read_lake(spark, lake), "2026-01-03", "2026-01-03")
+    runs.run_daily(wh, first, as_of="2026-01-03", new_days_only=True)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "build_star", stop)
+        second = lake_ops.lake_rows_between(lake_ops.read_lake(spark, lake), "2026-01-03", "2026-01-04")
+        with pytest.raises(KeyboardInterrupt):
+            runs.run_daily(wh, second, as_of="2026-01-04", new_days_only=True)
+    runs.run_daily(wh, lake_ops.read_lake(spark, lake), as_of="2026-01-06", new_days_only=True)
+    assert {r.order_id[:10] for r in wh.read("fact_orders").collect()} == {"2026-01-03", "2026-01-04", "2026-01-06"}
+    assert runs.unbuilt_after(wh) is None or runs.unbuilt_after(wh) >= D("2026-01-06")

@@ -85,7 +85,7 @@ def test_a_hot_day_is_written_by_several_tasks(spark, scratch, folder):
         lake_ops.land_orders(hot, f"{scratch}/lake")
     finally:
         spark.conf.set(key, before)
-    files = lake_ops.lake_files_per_day(spark, f"{scratch}/lake")[dt.date(2026, 1, 1)]
+    files = [f for f in lake_ops.read_lake(spark, f"{scratch}/lake").inputFiles() if "date=2026-01-01" in f]
     assert len(files) > 1
     assert lake_ops.read_lake(spark, f"{scratch}/lake").count() == hot.count()
 

@@ -68,6 +68,17 @@ def test_stream_daily_metrics_drops_late_rows_across_restarts(spark, scratch):
     }
 
 
+def test_stream_daily_metrics_do_not_depend_on_the_order_of_arrival(spark, scratch):
+    # Made up: a mistyped year arrives first, then a March day, then a January one.
+    lake = f"{scratch}/lake"
+    days = [("2062-01-01", "2026-01-02"), ("2026-03-01", "2026-03-01"), ("2026-01-01", "2026-01-01")]
+    for i, (ordered, landing) in enumerate(days):
+        lake_ops.land_orders(landed(spark, [(f"o{i}", f"{ordered}T10:00:00", 1.0, 1, landing)]), lake)
+        ingest.stream_daily_metrics(spark, lake, f"{scratch}/out", f"{scratch}/ck", max_lag_days=7).awaitTermination()
+    got = ingest.read_daily_metrics_sink(spark, f"{scratch}/out").collect()
+    assert sorted(r.order_date for r in got) == [D("2026-01-01"), D("2026-03-01"), D("2062-01-01")]
+
+
 def test_stream_dedup_emits_one_row_per_id(spark, scratch):
     lake = f"{scratch}/lake"
     lake_ops.land_orders(landed(spark, FIRST), lake)
