@@ -8,7 +8,9 @@ join then hands its places out to the documents.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,34 +26,59 @@ from ordermill.sources.workspace import materialize
 ROWS_PER_BUCKET = 4_000
 
 
+# Words of Latin letters and the marks behind them: a lower-casing tokenizer splits them at that point alone.
+PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}[.,;:!?&#%$*]{0,9}")
+MARKS = re.compile(r"[.,;:!?&#%$*]+")
+PROBE = "Été, maison?! Straße: LAMP; fields... %%% a& b#$* c".split()
+
+
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: bytes) -> WordMemo:
-    """Words to their ids (little-endian unsigned 32-bit), encoded once by the tokenizers library."""
+    """Words to their ids (little-endian unsigned 32-bit), encoded once by the tokenizers library.
+
+    Most time goes into the tokenizer's own normalisation and splitting. Plain
+    words need neither, so the same vocabulary encodes them split at white space,
+    if a probe shows that this tokenizer treats plain words so.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json.decode())
+    whole = Tokenizer.from_str(tokenizer_json.decode())
+    split = {"type": "Sequence", "pretokenizers": [
+        {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+    spec = json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": split, "post_processor": None, "added_tokens": []}
+    quick = Tokenizer.from_str(json.dumps(spec))
 
-    def ids(texts: list[str]) -> list[np.ndarray]:
+    def ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    # One call for many words costs far less than one each. They are told apart by a digit between them, which is always
-    # a token of its own; words that hold this digit are encoded alone.
-    (mark,) = ids(["0"])[0]
-
-    def encode(words: list[str]) -> list[bytes]:
-        found = {}
-        plain = [w for w in words if "0" not in w and len(w) <= 64]
-        for at in range(0, len(plain), 500):
-            part = plain[at : at + 500]
-            joined = ids([" 0 ".join(part)])[0]
-            ends = [*np.flatnonzero(joined == mark).tolist(), len(joined)]
-            octets, start = joined.tobytes(), 0
+    (mark,) = ids(whole, ["0"])[0]
+
+    def joined(words: list[str], tokenizer: Tokenizer, found: dict[str, bytes]) -> None:
+        """Encode many words in one call, told apart by a digit between them, which is always a token of its own."""
+        for at in range(0, len(words), 500):
+            part = words[at : at + 500]
+            text = " 0 ".join(part)
+            if tokenizer is quick:
+                text = MARKS.sub(r" \g<0>", text.lower())
+            encoded = ids(tokenizer, [text])[0]
+            ends = [*np.flatnonzero(encoded == mark).tolist(), len(encoded)]
+            octets, start = encoded.tobytes(), 0
             for word, end in zip(part, ends, strict=True):
                 found[word] = octets[4 * start : 4 * end]
                 start = end + 1
+
+    by_both: tuple[dict, dict] = {}, {}
+    joined(PROBE, whole, by_both[0])
+    joined(PROBE, quick, by_both[1])
+    plain_word = PLAIN_WORD.fullmatch if by_both[0] == by_both[1] else lambda word: None
+
+    def encode(words: list[str]) -> list[bytes]:
+        found: dict[str, bytes] = {}
+        joined([w for w in words if plain_word(w)], quick, found)
+        joined([w for w in words if w not in found and "0" not in w and len(w) <= 64], whole, found)
         rest = [w for w in words if w not in found]
-        found.update(zip(rest, (i.tobytes() for i in ids(rest)), strict=True))
+        found.update(zip(rest, (i.tobytes() for i in ids(whole, rest)), strict=True))
         return [found[w] for w in words]
 
     return WordMemo(encode)

@@ -15,7 +15,7 @@ from ordermill.llm import packing, sentence_pieces, training_order
 # Made-up texts with odd spacing, long words, control strings and characters outside the vocabulary.
 TEXTS = [
     None, "", " ", "  two  spaces ", "line\nbreak\ttab", "▁mark ▁ ▁▁x", "東京タワー ü ß \U0001f469‍\U0001f4bb", "x" * 500, "ab" * 3000,
-    "0 10 200 a0b", "<s> </s> <unk> <|endoftext|>", "don't it's WE'LL", " nbsp em", "é combining", "\x00\x01", prose(9, 3000),
+    "0 10 200 a0b", "Été, maison?! STRASSE: fields... a& x#$* ÿ; Ñandú %%% &&& q.w e,r ÷ ×a", "<s> </s> <unk> <|endoftext|>", "don't it's WE'LL", " nbsp em", "é combining", "\x00\x01", prose(9, 3000),
 ]
 
 
