@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
-from ordermill.operators import audits, metrics, models, quality, sketches, star
+from ordermill.operators import audits, metrics, models, monitoring, quality, sketches, star
 from ordermill.plans import dashboard, runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources.tables import read_table, register_views
@@ -300,6 +300,15 @@ def run_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.run_duration_summary(read_table(spark, data_dir, "run_log"))
 
 
+def run_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, days = read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "run_days")
+    return monitoring.run_sla_report(log, days, _lake(spark, data_dir), runs.DAILY_JOB)
+
+
+def payment_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.payment_mix_shift(_lake(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, top_k: int = 10) -> DataFrame:
     """The dashboard's three result sets in one long (panel, key, measure, value) table."""
     return dashboard.dashboard_rows(dashboard.dashboard_refresh(_facts(spark, data_dir), top_k))

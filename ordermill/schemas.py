@@ -79,6 +79,7 @@ DAILY_METRICS = columns(
     "metric_date date, total_orders bigint, revenue decimal(22,2), avg_order_value decimal(10,2)"
 )
 
+RUN_DAYS = columns("run_id string, date date")
 RUN_LOG = columns(
     "run_id string, dag_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "rows_processed bigint, status string"

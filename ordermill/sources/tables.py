@@ -21,6 +21,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "known_products": schemas.DIM_PRODUCT,
     "known_dates": schemas.DIM_DATE,
     "run_log": schemas.RUN_LOG,
+    "run_days": schemas.RUN_DAYS,
 }
 
 

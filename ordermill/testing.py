@@ -12,7 +12,7 @@ import decimal
 import math
 from collections import Counter
 
-_SOURCE_TABLES = ["landed_orders", "staged_orders", "stored_facts", "known_customers", "known_products", "known_dates", "run_log"]
+_SOURCE_TABLES = ["landed_orders", "staged_orders", "stored_facts", "known_customers", "known_products", "known_dates", "run_log", "run_days"]
 
 
 def _norm(v):
