@@ -75,7 +75,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, part = word_ids(model.value), TaskContext.get().partitionId()
-        end, stride, left, number = np.array([end_id], "<u2").tobytes(), 2 * length, b"", 0
+        end, stride, left, number = np.array([end_id], "<u2").tobytes(), 2 * length, bytearray(), 0
 
         def cut(ids: bytes) -> pa.RecordBatch:
             nonlocal number
@@ -94,10 +94,10 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
                 for own in words:
                     left += np.frombuffer(b"".join(map(ids_of, own)), "<u4").astype("<u2").tobytes() + end
                     if len(left) >= 64 * stride:
-                        yield cut(left)
-                        left = left[len(left) // stride * stride :]
+                        yield cut(bytes(left))
+                        del left[: len(left) // stride * stride]
         if left:
-            yield cut(left + end * (-len(left) // 2 % length))
+            yield cut(bytes(left) + end * (-len(left) // 2 % length))
 
     return docs.select(F.col("text").cast("string")).mapInArrow(encode, "part int, number long, ids binary")
 
