@@ -25,13 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Of rows that share that id one stays; rows without an id stay.
-    """
-    groups = simhash.near_duplicate_groups(docs, new_workspace(spark, "near-duplicates"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    return simhash.keep_one_per_group(docs, new_workspace(spark, "near-duplicates"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

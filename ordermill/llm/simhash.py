@@ -173,3 +173,22 @@ def near_duplicate_groups(
     return prints.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def keep_one_per_group(docs: DataFrame, workspace: str, shingle_words: int = 3, radius: int = 2, seed: int = 42) -> DataFrame:
+    """The rows and columns of `docs`, but of each group of near copies only one row.
+
+    That is the row with the smallest doc_id, one without an id only if no row
+    of the group has one. Rows are told apart by id and text, so rows that share
+    an id are each judged by their own text, and of repeated rows one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    whole = docs.select(F.struct("*").alias("row"), "text", key.alias("doc_id"))
+    groups = materialize(near_duplicate_groups(whole, workspace, shingle_words, radius, seed), f"{workspace}/groups")
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = whole.select("row", "doc_id").join(copies, "doc_id", "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        firsts = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(firsts)
+    return kept.select("row.*")

@@ -68,3 +68,17 @@ def test_groups_of_odd_documents(odd_docs, no_docs, scratch):
     assert groups == [(0, 0), (0, 0), (1, 1), (2, 1), (3, 1), (5, 5), (6, 6), (7, 7)]
     assert [r.component_id for r in rows if r.doc_id is None] == [None]
     assert simhash.near_duplicate_groups(no_docs, f"{scratch}/b").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, odd_docs, no_docs, scratch):
+    kept = simhash.keep_one_per_group(odd_docs, f"{scratch}/a")
+    assert kept.columns == odd_docs.columns
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, 0, 1, 5, 6, 7]
+    assert simhash.keep_one_per_group(no_docs, f"{scratch}/b").count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark, scratch):
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (3, prose(2)), (None, prose(3)), (None, prose(3)), (None, prose(1))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, prose(1)), (2, prose(2)), (None, prose(3))}
+    assert len(kept) == 3
