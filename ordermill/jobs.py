@@ -3,14 +3,15 @@
 Every function takes the session and the folder holding the tables
 (`<data_dir>/<table>.parquet`), plus the job's own parameters. Read-only reports
 return a lazy DataFrame. Jobs that write (loads, the star build, pipeline runs,
-streams) work in a fresh folder under the session's shared checkpoint folder:
-they first copy the warehouse tables they change from the data folder, run, and
-return the written table read back.
+streams) write to a fresh folder under the session's shared checkpoint folder
+and return the table read back. The data folder's tables are read in place, so a
+job's cost follows the rows that it adds and not those that are there already.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from ordermill.sources.warehouse import Warehouse
 from ordermill.sources.workspace import new_workspace
 from ordermill.streaming import ingest
 
+log = logging.getLogger(__name__)
+
 # Which data-folder table seeds each warehouse table when a job starts from the folder.
 WAREHOUSE_SEEDS = {
     "staging_orders": "staged_orders",
@@ -49,13 +52,12 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, job: str, tables: list[str]) -> Warehouse:
-    """A new warehouse for one job run, with `tables` copied from the data folder.
+    """A new warehouse for one job run, in which `tables` start with the data folder's rows.
 
-    Every other warehouse table starts empty (it reads as empty until written).
+    Every other warehouse table starts empty.
     """
-    wh = Warehouse(spark, new_workspace(spark, job) + "/warehouse")
-    wh.overwrite_all({name: read_table(spark, data_dir, WAREHOUSE_SEEDS[name]) for name in tables})
-    return wh
+    given = {name: read_table(spark, data_dir, WAREHOUSE_SEEDS[name]) for name in tables}
+    return Warehouse(spark, new_workspace(spark, job) + "/warehouse", given)
 
 
 def lake_copy(spark: SparkSession, orders: DataFrame, job: str) -> str:
@@ -365,9 +367,9 @@ def calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_and_return(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    kept = wh.materialize(rows, f"new_{table}")
-    wh.append(table, kept)
-    return kept
+    """Append `rows` to a table that this run has not written to yet; returns them read back."""
+    wh.append(table, rows)
+    return wh.read_written(table)
 
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,35 +412,35 @@ def recover_interrupted_run(spark: SparkSession, warehouse_root: str) -> DataFra
 def day_by_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products a day-by-day catch-up of staging adds to the product dimension, with their first day.
 
-    Written to a new product dimension seeded from the data folder; returns the
-    rows added.
+    Returns the rows added.
     """
     wh = open_warehouse(spark, data_dir, "day_by_day_replay", ["dim_product"])
-    added = star.first_appearance_products(_staged(spark, data_dir), wh.read("dim_product"))
-    return _append_and_return(wh, "dim_product", added)
+    # The first day is not a column of the dimension, so the rows are kept beside it.
+    added = wh.materialize(star.first_appearance_products(_staged(spark, data_dir), wh.read("dim_product")), "added")
+    wh.append("dim_product", added)
+    return added
 
 
 # --- loads and runs ---------------------------------------------------------------------
 
 
 def load_lake_day(spark: SparkSession, data_dir: str, day) -> DataFrame:
-    """Append one lake day to a copy of staging; returns staging afterwards."""
+    """Append one lake day to staging; returns staging afterwards."""
     wh = open_warehouse(spark, data_dir, "load_lake_day", ["staging_orders"])
     runs.load_partition(wh, _lake(spark, data_dir), day)
     return wh.read("staging_orders")
 
 
 def incremental_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append lake days after the staging mark to a copy of staging; returns the rows appended."""
+    """Append lake days after the staging mark to staging; logs their count and returns the rows appended."""
     wh = open_warehouse(spark, data_dir, "incremental_load", ["staging_orders"])
-    lake = _lake(spark, data_dir)
-    mark = runs.high_water_mark(wh)
-    rows = lake if mark is None else lake.where(F.col("date") > F.lit(mark))
-    return schemas.conform(_append_and_return(wh, "staging_orders", rows), schemas.STAGING)
+    loaded, mark = runs.incremental_load(wh, _lake(spark, data_dir))
+    log.info("Loaded %d rows that landed after %s", loaded, mark)
+    return wh.read_written("staging_orders")
 
 
 def backfill_staging(spark: SparkSession, data_dir: str, start, end, allow_missing: bool = False) -> DataFrame:
-    """Replace a copy of staging with a day range of the lake; returns staging afterwards."""
+    """Replace staging with a day range of the lake; returns staging afterwards."""
     wh = open_warehouse(spark, data_dir, "backfill", ["staging_orders"])
     runs.backfill(wh, _lake(spark, data_dir), start, end, allow_missing)
     return wh.read("staging_orders")
@@ -455,8 +457,7 @@ def upsert_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging's new facts into daily metrics built from the stored facts; returns the table."""
     wh = open_warehouse(spark, data_dir, "upsert_metrics", ["fact_orders"])
     runs.refresh_daily_metrics(wh)
-    batch = wh.materialize(star.new_facts(_staged(spark, data_dir), wh.read("fact_orders")), "fact_batch")
-    wh.append("fact_orders", batch)
+    batch = _append_and_return(wh, "fact_orders", star.new_facts(_staged(spark, data_dir), wh.read("fact_orders")))
     runs.upsert_daily_metrics(wh, batch)
     return wh.read("daily_sales_metrics")
 
@@ -471,7 +472,7 @@ def log_run(
     rows_processed: int | None,
     status: str,
 ) -> DataFrame:
-    """Append one audit row to a copy of the run log; returns the log afterwards."""
+    """Append one audit row to the run log; returns the log afterwards."""
     wh = open_warehouse(spark, data_dir, "log_run", ["pipeline_runs"])
     runs.log_run(wh, run_id, dag_name, start_time, end_time, rows_processed, status)
     return wh.read("pipeline_runs")
@@ -481,7 +482,7 @@ _RUN_TABLES = ["staging_orders", "fact_orders", "dim_customer", "dim_product", "
 
 
 def daily_incremental_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The scheduled daily run over a copy of the warehouse; returns the fact table afterwards.
+    """The scheduled daily run over the warehouse; returns the fact table afterwards.
 
     A run whose quality gate fails is logged as failed; the fact rows it
     appended before the gate stay, as they would in production.
@@ -495,7 +496,7 @@ def daily_incremental_run(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def backfill_run(spark: SparkSession, data_dir: str, start, end, allow_missing: bool = False) -> DataFrame:
-    """The backfill run over a copy of the warehouse; returns staging afterwards."""
+    """The backfill run over the warehouse; returns staging afterwards."""
     wh = open_warehouse(spark, data_dir, "backfill_run", _RUN_TABLES)
     try:
         runs.run_backfill(wh, _lake(spark, data_dir), start, end, allow_missing)

@@ -34,13 +34,8 @@ def utc_now() -> dt.datetime:
 
 
 def high_water_mark(wh: Warehouse) -> dt.date | None:
-    """The latest landing day held in staging; None when staging is empty.
-
-    Staging is partitioned by landing day, so the mark comes from its folder
-    listing without reading any rows.
-    """
-    days = wh.partition_values("staging_orders")
-    return days[-1] if days else None
+    """The latest landing day held in staging; None when staging is empty. Reads no other column."""
+    return wh.read("staging_orders").agg(F.max("date")).first()[0]
 
 
 def load_partition(wh: Warehouse, lake: DataFrame, day: dt.date | str) -> int:

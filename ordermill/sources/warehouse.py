@@ -8,7 +8,6 @@ metrics table by metric date, so an upsert rewrites only the dates it touches.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -47,11 +46,17 @@ def _observed_rows(obs: Observation | None) -> int:
 
 
 class Warehouse:
-    """The warehouse tables under one root folder."""
+    """The warehouse tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `given` holds earlier rows of tables that lie elsewhere. They are read in
+    place and never copied or changed: new rows are written under the root, and a
+    table that is replaced lets go of its given rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = dict(given or {})
 
     def path(self, name: str) -> str:
         if name not in schemas.WAREHOUSE_TABLES:
@@ -63,7 +68,14 @@ class Warehouse:
         return materialize(df, f"{self.root}/_work/{label}-{uuid.uuid4().hex}")
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared columns (partition helper columns dropped).
+        """The table with its declared columns: its given rows, if any, and those written under the root."""
+        written = self.read_written(name)
+        if name not in self.given:
+            return written
+        return schemas.conform(self.given[name], written.schema).unionAll(written)
+
+    def read_written(self, name: str) -> DataFrame:
+        """The rows written under the root, with the table's declared columns.
 
         A table that has never been written reads as empty.
         """
@@ -76,21 +88,6 @@ class Warehouse:
             return schemas.empty(self.spark, schema)
         return df.select(*schema.fieldNames())
 
-    def partition_values(self, name: str) -> list[dt.date]:
-        """Values of a table's date partition column that hold files, from the file listing alone.
-
-        Spark writes a partition folder only for rows it writes, so every listed
-        value holds at least one row; no file is opened.
-        """
-        part = _PARTITIONING[name]
-        files = self.read(name).inputFiles()
-        values = set()
-        for f in files:
-            for seg in f.split("/"):
-                if seg.startswith(part + "=") and "__HIVE_DEFAULT_PARTITION__" not in seg:
-                    values.add(dt.date.fromisoformat(seg[len(part) + 1:]))
-        return sorted(values)
-
     def create_tables(self, names: list[str] | None = None) -> None:
         """Drop and recreate tables, empty."""
         for name in names or list(schemas.WAREHOUSE_TABLES):
@@ -131,6 +128,8 @@ class Warehouse:
         return self._write(name, df, "overwrite", dynamic=True)
 
     def _write(self, name: str, df: DataFrame, mode: str, dynamic: bool = False, count: bool = True) -> int:
+        if dynamic and name in self.given:
+            raise ValueError(f"Days of {name} cannot be replaced while earlier rows of it lie elsewhere")
         schema, _ = schemas.WAREHOUSE_TABLES[name]
         out = schemas.conform(df, schema)
         # The row count is observed while the write runs, not by a second scan.
@@ -144,6 +143,8 @@ class Warehouse:
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
+        if mode == "overwrite":
+            self.given.pop(name, None)
         return _observed_rows(obs)
 
     def register_views(self) -> list[str]:

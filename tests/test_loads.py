@@ -266,3 +266,17 @@ def test_days_of_an_interrupted_run_reach_the_facts(spark, scratch, lake, monkey
     runs.run_daily(wh, lake_ops.read_lake(spark, lake), as_of="2026-01-06", new_days_only=True)
     assert {r.order_id[:10] for r in wh.read("fact_orders").collect()} == {"2026-01-03", "2026-01-04", "2026-01-06"}
     assert runs.unbuilt_after(wh) is None or runs.unbuilt_after(wh) >= D("2026-01-06")
+
+
+def test_given_rows_are_read_in_place(spark, scratch, lake):
+    given = schemas.conform(orders(spark, ["2026-01-03"]), schemas.STAGING)
+    wh = Warehouse(spark, f"{scratch}/wh", {"staging_orders": given})
+    assert runs.high_water_mark(wh) == D("2026-01-03")
+    assert runs.incremental_load(wh, lake_ops.read_lake(spark, lake)) == (4, D("2026-01-03"))
+    assert staged_days(wh) == [D("2026-01-03"), D("2026-01-04"), D("2026-01-06")]
+    assert {r.date for r in wh.read_written("staging_orders").collect()} == {D("2026-01-04"), D("2026-01-06")}
+    with pytest.raises(ValueError, match="staging_orders"):
+        wh.overwrite_partitions("staging_orders", given)
+    # Replacing the table lets go of the given rows.
+    runs.backfill(wh, lake_ops.read_lake(spark, lake), "2026-01-04", "2026-01-04")
+    assert staged_days(wh) == [D("2026-01-04")]
