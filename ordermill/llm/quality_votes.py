@@ -25,7 +25,7 @@ SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 8
 START_PRIOR, START_IF_GOOD, START_IF_BAD = 0.8, 0.999, 0.3
-PRIOR_WEIGHT, GOOD_WEIGHT, BAD_WEIGHT = 0.01, 5.0, 0.1
+PRIOR_WEIGHT, GOOD_WEIGHT, BAD_WEIGHT = 5.0, 50.0, 5.0
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_distinct_words"]
 
 
@@ -129,10 +129,11 @@ def fit_votes(docs_with_measures: DataFrame, rounds: int = 50) -> VoteModel:
     """Estimate the rules' accuracies from the votes on all documents.
 
     Starts from what such rules are like: each finds only some kinds of bad
-    text, but hardly ever speaks against a good one. The second half of that is
-    held to firmly (it counts `GOOD_WEIGHT` times as much as the corpus), or
-    else a kind of bad text that only one rule finds would pass for a habit of
-    good texts. An empty table gives the starting values.
+    text, but hardly ever speaks against a good one. All of it counts several
+    times as much as the corpus, so that one clear vote for "bad" means the same
+    however many bad texts there are. The second half is held to most firmly
+    (`GOOD_WEIGHT`), or else a kind of bad text that only one rule finds would
+    pass for a habit of good texts. An empty table gives the starting values.
     """
     counted = docs_with_measures.select(votes().alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).collect()
     patterns = [(list(r.votes), r.n) for r in counted]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
 from conftest import ODD_ROWS, prose
 
 from ordermill.llm import quality_votes
@@ -38,6 +39,17 @@ def test_votes_separate_junk_from_prose(spark, scratch):
     assert sorted(r.doc_id for r in kept) == [i for i, _ in good]
 
 
+@pytest.mark.parametrize("n_bad", [10, 50, 200])
+def test_verdict_does_not_depend_on_the_share_of_junk(spark, n_bad):
+    # Made-up measures of 1,000 texts; the bad ones are full of symbols and otherwise like the good ones.
+    rows = [(i, (100, 500, 40 if i < n_bad else 0, 0, 0, 10, 70)) for i in range(1_000)]
+    fields = ", ".join(f"{m}: long" for m in quality_votes.MEASURES)
+    docs = spark.createDataFrame(rows, f"doc_id long, measures struct<{fields}>")
+    quality = quality_votes.fit_votes(docs).posterior(quality_votes.votes())
+    kept = docs.where(quality >= 0.5).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(n_bad, 1_000))
+
+
 def test_odd_documents(odd_docs, no_docs, scratch):
     kept = quality_votes.keep_good(odd_docs, f"{scratch}/a")
     assert kept.columns == odd_docs.columns
