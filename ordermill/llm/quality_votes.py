@@ -24,6 +24,7 @@ from ordermill.sources.workspace import materialize
 SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 8
+BLOCK = 1_000
 START_PRIOR, START_IF_GOOD, START_IF_BAD = 0.8, 0.999, 0.3
 PRIOR_WEIGHT, GOOD_WEIGHT, BAD_WEIGHT = 5.0, 50.0, 5.0
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_distinct_words"]
@@ -56,7 +57,7 @@ def measured(docs: DataFrame) -> DataFrame:
                 (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                 F.col("_repeat_words").cast("long").alias("n_repeat_words"),
                 (F.char_length(text) - F.char_length(F.regexp_replace(text, r"\p{Lu}+", ""))).cast("long").alias("n_capitals"),
-                F.size(F.array_distinct("_hashes")).cast("long").alias("n_distinct_words"),
+                _distinct_in_blocks("_hashes").alias("n_distinct_words"),
             ),
         )
         .drop("_words", "_hashes", "_two", "_four", "_windows", "_repeat_words")
@@ -78,6 +79,13 @@ def _words_in_repeats(windows: str) -> Column:
         END""")
 
 
+def _distinct_in_blocks(words: str) -> Column:
+    """The distinct words of every `BLOCK` consecutive words, added up; their share of all words does not fall with length."""
+    return F.expr(f"""
+        aggregate(sequence(0, CAST(size({words}) / {BLOCK} AS INT)), 0L,
+            (n, i) -> n + size(array_distinct(slice({words}, i * {BLOCK} + 1, {BLOCK}))))""")
+
+
 def _rules() -> dict[str, tuple[Column, Column]]:
     """Per rule, when it votes "bad" and when "good"; otherwise it abstains."""
     m = {c: F.col(f"measures.{c}") for c in MEASURES}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -50,6 +51,15 @@ def test_verdict_does_not_depend_on_the_share_of_junk(spark, n_bad):
     assert sorted(r.doc_id for r in kept) == list(range(n_bad, 1_000))
 
 
+def test_long_texts_may_use_their_words_again(spark):
+    # Made up: 30,000 words drawn from 2,000, and as many drawn from 20.
+    draw = random.Random(5)
+    texts = [(n, " ".join(f"word{draw.randrange(n)}" for _ in range(30_000))) for n in (2_000, 20)]
+    rule = list(quality_votes._rules()).index("vocabulary")
+    judged = quality_votes.measured(spark.createDataFrame(texts, "n_used int, text string")).select("n_used", quality_votes.votes()[rule])
+    assert dict(map(tuple, judged.collect())) == {2_000: 1, 20: 0}
+
+
 def test_odd_documents(odd_docs, no_docs, scratch):
     kept = quality_votes.keep_good(odd_docs, f"{scratch}/a")
     assert kept.columns == odd_docs.columns
