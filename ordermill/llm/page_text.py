@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title meta link object iframe svg canvas audio video datalist select".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Blocks with a blank line around them, and blocks that only stand on lines of their own.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr form fieldset".split())
 BLOCKS = SPACED | set(
@@ -51,8 +52,10 @@ class _TreeBuilder(HTMLParser):
         self.open = [Element("html")]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag == "html":
+        if tag == "html" or (tag == "head" and self._begun()):
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         kinds, containers = CLOSES.get(tag, ({"p"} if tag in BLOCKS else set(), {"table", "td", "th", "button"}))
         if tag in CLOSES and any(e.tag == "p" for e in self.open):
             self._close({"p"}, {"table", "td", "th", "li", "dd"} - kinds)
@@ -69,8 +72,14 @@ class _TreeBuilder(HTMLParser):
         self._close({tag}, {"table"} if tag not in {"table", "body"} else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and GAPS.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
+    def _begun(self) -> bool:
+        """Whether anything but white space has come, after which no head can start."""
+        return any(isinstance(c, Element) or GAPS.sub("", c) for c in self.open[0].children)
+
     def _close(self, kinds: set, containers: set) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in kinds:

@@ -12,6 +12,9 @@ PAGES = {
     "<div style='display: none'>no</div><div hidden>no<p>no</div><div>yes &amp; &eacute;</div>": "yes & é",
     "<pre>  keep\n   this</pre>": "  keep\n   this",
     "<title>t</title><body>text</span></div></p> goes on <": "text goes on <",
+    "<head><title>t</title><h1>A</h1><p>B": "A\n\nB",
+    "<head> <meta charset=utf-8>\n<script>x()</script>Text<p>B": "Text\n\nB",
+    "<p>A<head><p>B": "A\n\nB",
     "": "",
     None: "",
 }
