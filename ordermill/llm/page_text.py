@@ -3,7 +3,8 @@
 A tree builder closes tags that HTML leaves implied and a renderer walks the
 tree: hidden elements are left out, blocks stand on their own lines with a blank
 line around paragraphs, headings and tables, list items carry their bullets or
-numbers, and table cells are padded into columns.
+numbers, and table cells, each laid out like a page of its own, stand side by
+side in padded columns.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ BLOCKS = SPACED | set(
 # An opening tag closes an open one of these kinds, but looks no further out than the given containers.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
+# A part of a table closes everything up to the innermost of these, where it belongs.
+SECTIONS = {"thead", "tbody", "tfoot"}
+TABLE_PARTS = {
+    "td": {"tr", "table"} | SECTIONS, "th": {"tr", "table"} | SECTIONS, "tr": {"table"} | SECTIONS,
+    "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}, "caption": {"table"},
+}
+TABLE_INSIDES = {"tr", "td", "th", "form"} | SECTIONS
 HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 GAPS = re.compile(r"[ \t\n\r\f\v]+")
 
@@ -60,6 +66,9 @@ class _TreeBuilder(HTMLParser):
         if tag in CLOSES and any(e.tag == "p" for e in self.open):
             self._close({"p"}, {"table", "td", "th", "li", "dd"} - kinds)
         self._close(kinds, containers)
+        if tag in TABLE_PARTS:
+            inner = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in TABLE_PARTS[tag]), len(self.open))
+            del self.open[inner + 1 :]
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
@@ -122,18 +131,29 @@ class _Page:
         self.lines.append((self.prefix or self.indent) + line if line else "")
         self.prefix = ""
 
+    def finished(self) -> list[str]:
+        """All lines, without empty ones at the start and the end."""
+        self.end_line()
+        text = [i for i, line in enumerate(self.lines) if line]
+        return self.lines[text[0] : text[-1] + 1] if text else []
+
 
 def _render(root: Element, page: _Page) -> None:
-    """Walk the tree without recursion, so that deep nesting is no problem."""
-    todo: list = [(root, None)]
+    """Walk the tree without recursion, so that deep nesting is no problem.
+
+    Each step has the page it writes to and, right inside a table, the table's rows.
+    """
+    todo: list = [(root, page, None)]
     while todo:
-        node, then = todo.pop()
-        if then:
-            then()
+        node, page, rows = todo.pop()
+        if callable(node):
+            node()
         elif isinstance(node, str):
             page.inline(node)
         elif node.hidden():
             continue
+        elif rows is not None and node.tag in TABLE_INSIDES:
+            _enter_part(node, page, rows, todo)
         elif node.tag == "br":
             page.end_line(keep_empty=True)
         elif node.tag == "pre":
@@ -142,9 +162,7 @@ def _render(root: Element, page: _Page) -> None:
                 page.put(line)
             page.blank = True
         elif node.tag == "table":
-            page.end_line(spaced=True)
-            _table(node, page)
-            page.blank = True
+            _enter_table(node, page, todo)
         else:
             _enter(node, page, todo)
 
@@ -159,7 +177,7 @@ def _enter(node: Element, page: _Page, todo: list) -> None:
             page.end_line(spaced=spaced and not nested)
             page.indent, page.prefix = outer, ""
 
-        todo.append((None, leave))
+        todo.append((leave, page, None))
     if node.tag in {"ul", "ol"}:
         number = 0
         for child in node.children:
@@ -169,7 +187,7 @@ def _enter(node: Element, page: _Page, todo: list) -> None:
     if node.tag == "li":
         marker = node.attributes.get("marker", "- ")
         page.prefix, page.indent = outer + marker, outer + " " * len(marker)
-    todo.extend((child, None) for child in reversed(node.children))
+    todo.extend((child, page, None) for child in reversed(node.children))
 
 
 def _all_text(node: Element) -> str:
@@ -185,32 +203,46 @@ def _all_text(node: Element) -> str:
     return "".join(parts)
 
 
-def _table(table: Element, page: _Page) -> None:
-    """One line per row with aligned cells; text outside cells goes before the rows."""
-    rows, todo = [], list(reversed(table.children))
-    while todo:
-        node = todo.pop()
-        if isinstance(node, str):
-            page.inline(node)
-        elif node.hidden():
-            continue
-        elif node.tag == "tr":
-            cells = []
-            for cell in node.children:
-                if isinstance(cell, str):
-                    page.inline(cell)
-                elif not cell.hidden():
-                    cells.append(" ".join(_all_text(cell).split()))
-                    cells += [""] * (_span(cell) - 1)
-            rows.append(cells)
-        elif node.tag in {"thead", "tbody", "tfoot", "caption"}:
-            todo.extend(reversed(node.children))
-        else:
-            page.inline(_all_text(node))
-    page.end_line()
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    for row in rows:
-        page.put(" | ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip())
+def _enter_table(table: Element, page: _Page, todo: list) -> None:
+    """Lay the cells out row by row once they are rendered; text outside cells goes before the rows."""
+    rows: list[list[_Page]] = []
+    page.end_line(spaced=True)
+
+    def leave() -> None:
+        page.end_line()
+        _put_rows(rows, page)
+        page.blank = True
+
+    todo.append((leave, page, None))
+    todo.extend((child, page, rows) for child in reversed(table.children))
+
+
+def _enter_part(node: Element, page: _Page, rows: list[list[_Page]], todo: list) -> None:
+    if node.tag in {"td", "th"}:
+        if not rows:
+            rows.append([])
+        page = _Page()
+        rows[-1] += [page] + [_Page() for _ in range(_span(node) - 1)]
+        todo.extend((child, page, None) for child in reversed(node.children))
+        return
+    if node.tag == "tr":
+        rows.append([])
+    todo.extend((child, page, rows) for child in reversed(node.children))
+
+
+def _put_rows(rows: list[list[_Page]], page: _Page) -> None:
+    """The cells' lines side by side; below a row's first line, no column is drawn after the last text."""
+    cells = [[cell.finished() for cell in row] for row in rows]
+    widths = [0] * max(map(len, cells), default=0)
+    for row in cells:
+        for i, lines in enumerate(row):
+            widths[i] = max(widths[i], max(map(len, lines), default=0))
+    for row in cells:
+        for k in range(max(map(len, row), default=0) or 1):
+            line = [lines[k] if k < len(lines) else "" for lines in row]
+            while k and line and not line[-1]:
+                line.pop()
+            page.put(" | ".join(c.ljust(w) for c, w in zip(line, widths, strict=False)).rstrip())
 
 
 def _span(cell: Element) -> int:
@@ -225,8 +257,7 @@ def visible_text(html: str | None) -> str:
     builder.close()
     page = _Page()
     _render(builder.open[0], page)
-    page.end_line()
-    return "\n".join(page.lines).strip("\n")
+    return "\n".join(page.finished())
 
 
 def visible_text_of(html: Column) -> Column:

@@ -15,6 +15,9 @@ PAGES = {
     "<head><title>t</title><h1>A</h1><p>B": "A\n\nB",
     "<head> <meta charset=utf-8>\n<script>x()</script>Text<p>B": "Text\n\nB",
     "<p>A<head><p>B": "A\n\nB",
+    "<table><td><p>One</p><p>Two</p><td>x<tr><td><ul><li>a<li>b</ul><td>y</table>": "One | x\n\nTwo\n- a | y\n- b",
+    "<table><td><h1>T</h1><table><tr><td>a<td>b<tr><td>cc<td>d</table>end</table>": "T\n\na  | b\ncc | d\n\nend",
+    "<table><form><tr><td>a<br>b<div><td>c<p>d</table>": "a | c\nb\n  | d",
     "": "",
     None: "",
 }
@@ -27,6 +30,7 @@ def test_layout(html):
 
 def test_deep_nesting_and_long_pages():
     assert visible_text("<div>" * 5_000 + "deep") == "deep"
+    assert visible_text("<table><tr><td>" * 1_000 + "deep") == "deep"
     assert len(visible_text("<p>word</p>" * 20_000).split()) == 20_000
 
 
