@@ -37,7 +37,10 @@ TABLE_PARTS = {
     "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}, "caption": {"table"},
 }
 TABLE_INSIDES = {"tr", "td", "th", "form"} | SECTIONS
-HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+COMMENTS = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+# Semicolons in quotes and brackets do not end a declaration.
+DECLARATIONS = re.compile(r"""(?:"[^"]*"|'[^']*'|\([^()]*\)|[^;])+""")
+VALUES = {"display": re.compile(r"[a-z][a-z -]*"), "visibility": re.compile("visible|hidden|collapse|inherit|initial|unset|revert")}
 GAPS = re.compile(r"[ \t\n\r\f\v]+")
 
 
@@ -47,9 +50,27 @@ class Element:
     attributes: dict = field(default_factory=dict)
     children: list = field(default_factory=list)
 
+    def style(self, name: str) -> str | None:
+        """The value of `display` or `visibility` in the element's own style: the last valid one, or the last important one."""
+        text = self.attributes.get("style") or ""
+        if name not in text.lower():
+            return None
+        found, held = None, False
+        for declaration in DECLARATIONS.findall(COMMENTS.sub(" ", text)):
+            key, _, value = declaration.lower().partition(":")
+            value, important, _ = value.partition("!")
+            if key.strip() == name and VALUES[name].fullmatch(value.strip()) and (important or not held):
+                found, held = value.strip(), bool(important)
+        return found
+
     def hidden(self) -> bool:
-        a = self.attributes
-        return self.tag in UNSEEN or "hidden" in a or bool(HIDDEN_STYLE.search(a.get("style") or ""))
+        """Whether the element is left out with all that it holds."""
+        return self.tag in UNSEEN or (self.style("display") or ("none" if "hidden" in self.attributes else "")) == "none"
+
+    def visible(self, outer: bool) -> bool:
+        """Whether text right inside is seen, given whether text around the element is."""
+        value = self.style("visibility")
+        return value in {"visible", "initial"} if value in {"visible", "initial", "hidden", "collapse"} else outer
 
 
 class _TreeBuilder(HTMLParser):
@@ -101,7 +122,8 @@ class _TreeBuilder(HTMLParser):
 class _Page:
     """Lines of text as they are laid out."""
 
-    def __init__(self) -> None:
+    def __init__(self, seen: bool = True) -> None:
+        self.seen = seen  # whether the page itself is visible, whatever stands on it
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.gap = False  # white space is due before the next inline text
@@ -141,33 +163,36 @@ class _Page:
 def _render(root: Element, page: _Page) -> None:
     """Walk the tree without recursion, so that deep nesting is no problem.
 
-    Each step has the page it writes to and, right inside a table, the table's rows.
+    Each step has the page it writes to, whether text is visible there and, right
+    inside a table, the table's rows.
     """
-    todo: list = [(root, page, None)]
+    todo: list = [(root, page, True, None)]
     while todo:
-        node, page, rows = todo.pop()
+        node, page, seen, rows = todo.pop()
         if callable(node):
             node()
         elif isinstance(node, str):
-            page.inline(node)
+            if seen:
+                page.inline(node)
         elif node.hidden():
             continue
         elif rows is not None and node.tag in TABLE_INSIDES:
-            _enter_part(node, page, rows, todo)
+            _enter_part(node, page, node.visible(seen), rows, todo)
         elif node.tag == "br":
-            page.end_line(keep_empty=True)
+            page.end_line(keep_empty=seen)
         elif node.tag == "pre":
             page.end_line(spaced=True)
-            for line in _all_text(node).strip("\n").split("\n"):
+            text = _all_text(node, seen)
+            for line in text.strip("\n").split("\n") if text or seen else []:
                 page.put(line)
             page.blank = True
         elif node.tag == "table":
-            _enter_table(node, page, todo)
+            _enter_table(node, page, node.visible(seen), todo)
         else:
-            _enter(node, page, todo)
+            _enter(node, page, node.visible(seen), todo)
 
 
-def _enter(node: Element, page: _Page, todo: list) -> None:
+def _enter(node: Element, page: _Page, seen: bool, todo: list) -> None:
     spaced, outer = node.tag in SPACED, page.indent
     if node.tag in BLOCKS:
         nested = node.tag in {"ul", "ol"} and bool(outer)
@@ -177,7 +202,7 @@ def _enter(node: Element, page: _Page, todo: list) -> None:
             page.end_line(spaced=spaced and not nested)
             page.indent, page.prefix = outer, ""
 
-        todo.append((leave, page, None))
+        todo.append((leave, page, seen, None))
     if node.tag in {"ul", "ol"}:
         number = 0
         for child in node.children:
@@ -186,24 +211,26 @@ def _enter(node: Element, page: _Page, todo: list) -> None:
                 child.attributes["marker"] = f"{number}. " if node.tag == "ol" else "- "
     if node.tag == "li":
         marker = node.attributes.get("marker", "- ")
-        page.prefix, page.indent = outer + marker, outer + " " * len(marker)
-    todo.extend((child, page, None) for child in reversed(node.children))
+        page.indent = outer + " " * len(marker)
+        page.prefix = outer + marker if seen else page.indent
+    todo.extend((child, page, seen, None) for child in reversed(node.children))
 
 
-def _all_text(node: Element) -> str:
-    parts, todo = [], [node]
+def _all_text(node: Element, seen: bool) -> str:
+    parts, todo = [], [(node, seen)]
     while todo:
-        at = todo.pop()
+        at, seen = todo.pop()
         if isinstance(at, str):
-            parts.append(at)
+            parts.append(at if seen else "")
         elif at.tag == "br":
-            parts.append("\n")
+            parts.append("\n" if seen else "")
         elif not at.hidden():
-            todo.extend(reversed(at.children))
+            inside = at.visible(seen)
+            todo.extend((child, inside) for child in reversed(at.children))
     return "".join(parts)
 
 
-def _enter_table(table: Element, page: _Page, todo: list) -> None:
+def _enter_table(table: Element, page: _Page, seen: bool, todo: list) -> None:
     """Lay the cells out row by row once they are rendered; text outside cells goes before the rows."""
     rows: list[list[_Page]] = []
     page.end_line(spaced=True)
@@ -213,26 +240,26 @@ def _enter_table(table: Element, page: _Page, todo: list) -> None:
         _put_rows(rows, page)
         page.blank = True
 
-    todo.append((leave, page, None))
-    todo.extend((child, page, rows) for child in reversed(table.children))
+    todo.append((leave, page, seen, None))
+    todo.extend((child, page, seen, rows) for child in reversed(table.children))
 
 
-def _enter_part(node: Element, page: _Page, rows: list[list[_Page]], todo: list) -> None:
+def _enter_part(node: Element, page: _Page, seen: bool, rows: list[list[_Page]], todo: list) -> None:
     if node.tag in {"td", "th"}:
         if not rows:
             rows.append([])
-        page = _Page()
-        rows[-1] += [page] + [_Page() for _ in range(_span(node) - 1)]
-        todo.extend((child, page, None) for child in reversed(node.children))
+        page = _Page(seen)
+        rows[-1] += [page] + [_Page(seen) for _ in range(_span(node) - 1)]
+        todo.extend((child, page, seen, None) for child in reversed(node.children))
         return
     if node.tag == "tr":
         rows.append([])
-    todo.extend((child, page, rows) for child in reversed(node.children))
+    todo.extend((child, page, seen, rows) for child in reversed(node.children))
 
 
 def _put_rows(rows: list[list[_Page]], page: _Page) -> None:
     """The cells' lines side by side; below a row's first line, no column is drawn after the last text."""
-    cells = [[cell.finished() for cell in row] for row in rows]
+    cells = [[cell.finished() for cell in row] for row in rows if not row or any(cell.seen or cell.lines or cell.parts for cell in row)]
     widths = [0] * max(map(len, cells), default=0)
     for row in cells:
         for i, lines in enumerate(row):

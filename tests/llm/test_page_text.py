@@ -18,6 +18,12 @@ PAGES = {
     "<table><td><p>One</p><p>Two</p><td>x<tr><td><ul><li>a<li>b</ul><td>y</table>": "One | x\n\nTwo\n- a | y\n- b",
     "<table><td><h1>T</h1><table><tr><td>a<td>b<tr><td>cc<td>d</table>end</table>": "T\n\na  | b\ncc | d\n\nend",
     "<table><form><tr><td>a<br>b<div><td>c<p>d</table>": "a | c\nb\n  | d",
+    "<p style='backface-visibility: hidden; background: url(a;display:none)'>A": "A",
+    "<div style='visibility: hidden'>no<p style='Visibility: visible'>yes<b>!</b></div>": "yes!",
+    "<ul style='visibility:hidden'><li>no<li>no <i style='visibility:visible'>yes</i></ul>": "  yes",
+    "<pre style='visibility:hidden'>no</pre><p hidden style='display:block'>A<p style='display:none;visibility:visible'>no": "A",
+    "<p style='display:none !important; display:block'>no<p style='display:none; display:inline'>A": "A",
+    "<table><tr><td>A<tr style='visibility:collapse'><td>no<td>no<tr><td>B</table>": "A\nB",
     "": "",
     None: "",
 }
