@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import (
-    chat_format, packing, page_text, pseudonyms, quality_votes, sentence_pieces, simhash, toxicity, training_order, vector_search,
+    chat_format, collocations, packing, page_text, pseudonyms, quality_votes, sentence_pieces, simhash, threshold_search, toxicity,
+    training_order, vector_search, whitening,
 )
+from ordermill.llm.vectors import fixed_point
 from ordermill.sources.tables import table_path
 from ordermill.sources.workspace import new_workspace
 
@@ -131,3 +133,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all others."""
     vectors = _table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened coordinates, from entries in steps of 1/64."""
+    points = fixed_point(_table(spark, data_dir, "embeddings"), steps=64, offset=1_000_000)
+    rows = whitening.whiten(points, new_workspace(spark, "whitening"), components=32)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product with every fiftieth vector, from entries in steps of 1/256."""
+    points = fixed_point(_table(spark, data_dir, "embeddings"), steps=256, limit=2**26)
+    return threshold_search.largest_products(points, points.where("vec_id % 50 = 0"), new_workspace(spark, "largest-products"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 closest collocations of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents").select("lang", "text"), new_workspace(spark, "collocations"))
