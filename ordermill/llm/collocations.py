@@ -7,7 +7,8 @@ keeps more counters than its mass (the occurrences in it) divided by the wanted
 count. Whenever a summary is full, all counters lose what the least of them
 holds. That can happen fewer times than the wanted count, so every sequence that
 is frequent enough survives. Summaries of parts of the text merge into one of the
-whole. A second pass counts exactly, but only what survived.
+whole. Words and pairs of words are summarised first; longer sequences only where
+all of their pairs survived. A last pass counts exactly what is left.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.sources.workspace import materialize
 
 # Bytes of text that a task summarises at once, and that share a hash partition.
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 4 * 2**20
 KEY_BITS = 48
 # The set of surviving keys is sent to every task, so its size has a limit: 2^29 bits are 64 MB.
 LARGEST_SET = 29
@@ -114,12 +116,45 @@ class Summary:
         self.keys, self.counts = keys, total
 
 
-def _summaries(docs: DataFrame, longest: int, partition_bits: int) -> DataFrame:
+class Survivors:
+    """A set of keys by their first bits: it may hold a few more keys than were put in, but never lacks one."""
+
+    def __init__(self, bits: int):
+        self.bits, self.flags = bits, np.zeros(2 ** (bits - 3), np.uint8)
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        places = keys >> np.uint64(KEY_BITS - self.bits)
+        return (self.flags[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _possible(words: Words, lengths: range, survivors: Survivors | None) -> Iterator[np.ndarray]:
+    """The keys of all word sequences of these lengths whose pairs of neighbouring words have all survived."""
+    pairs = np.zeros(len(words.words), bool)
+    for length, (starts, keys) in enumerate(words.keys(lengths[-1]), 1):
+        if survivors and length == 2:
+            pairs[starts[survivors.has(keys)]] = True
+        if length in lengths:
+            if survivors:
+                keys = keys[np.logical_and.reduce([pairs[starts + i] for i in range(length - 1)])]
+            yield keys
+
+
+def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and how often each occurs."""
+    keys = np.concatenate(parts)
+    parts.clear()
+    keys.sort()
+    bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
+    return keys[bounds], np.diff(bounds, append=len(keys))
+
+
+def _summaries(docs: DataFrame, lengths: range, partition_bits: int, survivors: Broadcast | None) -> DataFrame:
     """Summaries of parts of the text: one row per part and hash partition, with every key's exact count in that part."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            keys, counts = np.unique(np.concatenate([k for words in chunk for _, k in words.keys(longest)]), return_counts=True)
+            keys, counts = _counted([k for words in chunk for k in _possible(words, lengths, survivors and survivors.value)])
+            del chunk
             parts = keys >> np.uint64(KEY_BITS - partition_bits)
             bounds = np.flatnonzero(np.diff(parts, prepend=-1, append=-1).astype(bool)) if len(keys) else np.zeros(1, int)
             packed = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
@@ -133,8 +168,9 @@ def _summaries(docs: DataFrame, longest: int, partition_bits: int) -> DataFrame:
     return docs.mapInArrow(summarise, "part long, mass long, keys binary, counts binary")
 
 
-def _survivors(summaries: DataFrame, least: int, partition_bits: int, set_bits: int) -> np.ndarray:
-    """The keys that may occur `least` times, as a set of 2^`set_bits` bits indexed by the keys' first bits."""
+def _add_survivors(found: Survivors, summaries: DataFrame, least: int, partition_bits: int) -> None:
+    """Put in the keys that may occur `least` times."""
+    set_bits = found.bits
     own_bits = set_bits - partition_bits
 
     def merge(table: pa.Table) -> pa.Table:
@@ -160,10 +196,9 @@ def _survivors(summaries: DataFrame, least: int, partition_bits: int, set_bits:
         flags[(kept >> np.uint64(KEY_BITS - set_bits)) & np.uint64(2**own_bits - 1)] = True
         return pa.table({"part": table["part"][:1], "flags": pa.array([np.packbits(flags, bitorder="little").tobytes()])})
 
-    found = np.zeros(2 ** (set_bits - 3), np.uint8).reshape(2**partition_bits, -1)
-    for row in summaries.groupBy("part").applyInArrow(merge, "part long, flags binary").toLocalIterator():
-        found[row["part"]] = np.frombuffer(row["flags"], np.uint8)
-    return found.ravel()
+    flags = found.flags.reshape(2**partition_bits, -1)
+    for row in summaries.groupBy("part").applyInArrow(merge, "part long, flags binary").collect():
+        flags[row["part"]] |= np.frombuffer(row["flags"], np.uint8)
 
 
 def phrase_counts(docs: DataFrame, workspace: str, longest: int = 4, least: int = 30) -> DataFrame:
@@ -183,17 +218,19 @@ def phrase_counts(docs: DataFrame, workspace: str, longest: int = 4, least: int
     partition_bits = max(3, min(20, (size // CHUNK_BYTES).bit_length()))
     # Room for a few times as many keys as can be frequent in natural text.
     set_bits = max(partition_bits + 3, min(LARGEST_SET, (size // 16).bit_length()))
-    kept = _survivors(_summaries(texts, longest, partition_bits), least, partition_bits, set_bits)
-    survivors = docs.sparkSession.sparkContext.broadcast(kept)
+    context, found = docs.sparkSession.sparkContext, Survivors(set_bits)
+    # Words and pairs first, as a longer sequence is only frequent if all of its pairs are.
+    _add_survivors(found, _summaries(texts, range(1, 3), partition_bits, None), least, partition_bits)
+    if longest > 2:
+        _add_survivors(found, _summaries(texts, range(3, longest + 1), partition_bits, context.broadcast(found)), least, partition_bits)
+    survivors = context.broadcast(found)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             for words in chunk:
                 phrases, counts = [b""], [np.array([len(words.words)])]
                 for length, (starts, keys) in enumerate(words.keys(longest), 1):
-                    places = keys >> np.uint64(KEY_BITS - set_bits)
-                    kept = survivors.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1
-                    own, occurrences = words.phrases(starts[kept.astype(bool)], length)
+                    own, occurrences = words.phrases(starts[survivors.value.has(keys)], length)
                     phrases += own
                     counts.append(occurrences)
                 columns = [pa.array([words.language] * len(phrases)), pa.array(phrases, pa.binary()), pa.array(np.concatenate(counts))]

@@ -56,7 +56,7 @@ def texts():
     return rows + [("en", "the same passage again and again")] * 150 + [("en", None), ("en", ""), (None, " . \t"), ("fr", "one")]
 
 
-@pytest.mark.parametrize("chunk", [8 * 2**20, 3_000])
+@pytest.mark.parametrize("chunk", [4 * 2**20, 3_000])
 def test_result_equals_a_plain_count(spark, scratch, texts, monkeypatch, chunk):
     monkeypatch.setattr(collocations, "CHUNK_BYTES", chunk)
     docs = spark.createDataFrame([(*t, i, "x") for i, t in enumerate(texts)], "lang string, text string, a int, phrase string").repartition(3)
