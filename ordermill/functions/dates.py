@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def order_date_of(ts: Column | str) -> Column:
@@ -26,6 +27,23 @@ def order_date_of(ts: Column | str) -> Column:
     return F.when(head.rlike(_ISO_DAY), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def order_time_of(ts: Column | str) -> Column:
+    """Time in the first 19 characters of an order timestamp, else NULL.
+
+    They must read `YYYY-MM-DD`, a `T` or a space, and `HH:MM:SS`, and name a
+    real time. A zone or fraction after them is ignored.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    head = F.substring(col, 1, 19)
+    return F.when(head.rlike(_ISO_TIME), F.translate(head, "T", " ").try_cast("timestamp_ntz"))
+
+
+def seconds_of(time: Column) -> Column:
+    """Seconds from 1970 to a time without a zone, the same in every session time zone."""
+    days = F.unix_date(time.cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)
+
+
 def day_of_week_sunday0(d: Column) -> Column:
     """Day of week with Sunday as 0 and Saturday as 6."""
     return (F.dayofweek(d) - 1).cast("int")

@@ -31,3 +31,8 @@ def ratio_cents(total: Column, n: Column, to: str = "decimal(10,2)") -> Column:
 def line_total(price: Column, quantity: Column) -> Column:
     """Price times quantity as decimal(12,2); NULL when either is NULL."""
     return (price * quantity).cast("decimal(12,2)")
+
+
+def exact_amount(price: Column, quantity: Column) -> Column:
+    """A landed price, in cents, times quantity, for any number of units; NULL when either is NULL."""
+    return price.cast("decimal(18,2)") * quantity.cast("decimal(19,0)")

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
-from ordermill.operators import audits, metrics, models, monitoring, quality, sketches, star
+from ordermill.operators import audits, baskets, history, metrics, models, monitoring, quality, sketches, star
 from ordermill.plans import dashboard, runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources.tables import read_table, register_views
 from ordermill.sources.warehouse import Warehouse
-from ordermill.sources.workspace import new_workspace
+from ordermill.sources.workspace import materialize, new_workspace
 from ordermill.streaming import ingest
 
 log = logging.getLogger(__name__)
@@ -322,6 +322,44 @@ def warehouse_sql(spark: SparkSession, data_dir: str, statement: str, args: dict
     return spark.sql(statement, args=args or {})
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.sales_cube(_facts(spark, data_dir), read_table(spark, data_dir, "known_customers"))
+
+
+# --- orders over time ----------------------------------------------------------------
+
+
+def customer_baskets(spark: SparkSession, data_dir: str, gap_seconds: int = 1_800) -> DataFrame:
+    return baskets.customer_baskets(_lake(spark, data_dir), gap_seconds)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_customers: int = 2, gap_seconds: int = 1_800) -> DataFrame:
+    items = baskets.basket_items(_lake(spark, data_dir), gap_seconds)
+    return baskets.products_bought_together(materialize(items, new_workspace(spark, "bought_together")), min_customers)
+
+
+def double_submitted_orders(spark: SparkSession, data_dir: str, window_seconds: int = 120) -> DataFrame:
+    return baskets.double_submitted_orders(_lake(spark, data_dir), window_seconds)
+
+
+def order_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged order with its customer's country on that day; the countries' periods are written beside the result."""
+    root = new_workspace(spark, "order_country")
+    staged = _staged(spark, data_dir)
+    by_day = materialize(history.customer_countries_by_day(staged, read_table(spark, data_dir, "known_customers")), f"{root}/by_day")
+    history.country_periods(by_day).write.parquet(f"{root}/periods")
+    return history.order_country_as_of(staged, by_day)
+
+
+def active_customers_any_range(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (7, 28, 90)) -> DataFrame:
+    """Store a summary of the customers of every order date, then ask for the ranges that end on each of these dates."""
+    root = new_workspace(spark, "active_customers")
+    sketches.add_to_summaries(_lake(spark, data_dir), f"{root}/summaries", root)
+    summaries = spark.read.schema(sketches.CUSTOMER_SUMMARIES).parquet(f"{root}/summaries")
+    asked = F.broadcast(summaries.select(F.col("order_date").alias("end_date")))  # one row per calendar day
+    return sketches.active_customers(summaries, lengths).join(asked, "end_date", "left_semi")
+
+
 # --- sketches and models ------------------------------------------------------------
 
 

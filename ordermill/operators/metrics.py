@@ -384,3 +384,28 @@ def fact_month_rollup(fact: DataFrame) -> DataFrame:
             money_mean("total_amount").alias("avg_order_value"),
         )
     )
+
+
+def sales_cube(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Orders, customers and revenue by country, month and payment method, with every subtotal.
+
+    `all_countries`, `all_months` and `all_methods` are true where a row totals
+    over that dimension, which tells a subtotal from the group of a missing
+    value. A customer counts once in every group, so groups can add up to more
+    than their total.
+
+    The facts are read once and reduced to one row per customer, month and
+    method; only those rows meet the dimension and are copied for each subtotal.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    reduced = fact.groupBy("customer_id", month, "payment_method").agg(
+        F.count("order_id").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("revenue")
+    )
+    rows = reduced.join(dim_customer.select("customer_id", "country"), "customer_id", "left")
+    totals = rows.cube("country", "month", "payment_method").agg(
+        *((F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("country", "countries"), ("month", "months"), ("payment_method", "methods"))),
+        F.sum("orders").cast("bigint").alias("total_orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+    )
+    return totals
