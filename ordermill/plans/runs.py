@@ -53,7 +53,9 @@ def incremental_load(wh: Warehouse, lake: DataFrame) -> tuple[int, dt.date | Non
 
     The mark is read first and applied as a literal, so the lake scan is pruned
     to the newer days. Days at or before the mark that staging lacks are not
-    loaded (a backfill picks them up). Returns (rows loaded, mark used).
+    loaded (a repair or backfill picks them up). All days arrive at once, so a
+    load that stops halfway leaves the mark where it was and is simply run again.
+    Returns (rows loaded, mark used).
     """
     mark = high_water_mark(wh)
     rows = lake if mark is None else lake.where(F.col("date") > F.lit(mark))
@@ -192,25 +194,6 @@ class RunResult:
     star: StarResult | None = None
 
 
-_BUILD_NOTES = "at timestamp_ntz, event string, after date"
-
-
-def _note_build(wh: Warehouse, event: str, after: dt.date | None = None) -> None:
-    """Note that days after `after` (None: any day) are being loaded, or that the star has them."""
-    note = wh.spark.createDataFrame([(utc_now(), event, after)], _BUILD_NOTES)
-    note.coalesce(1).write.mode("append").parquet(f"{wh.root}/_build_notes")
-
-
-def unbuilt_after(wh: Warehouse) -> dt.date | None:
-    """The day after which staging may hold days that no finished star build has seen; None for any day."""
-    notes = wh.spark.read.schema(_BUILD_NOTES).parquet(f"{wh.root}/_build_notes")
-    built = notes.where("event = 'built'").agg(F.max("at")).first()[0]
-    loads = notes.where("event = 'loading'")
-    pending = loads if built is None else loads.where(F.col("at") > F.lit(built))
-    seen = pending.agg(F.min("after").alias("day"), F.count_if(F.col("after").isNull()).alias("any_day")).first()
-    return None if seen.any_day else seen.day
-
-
 def _run(
     wh: Warehouse,
     dag_name: str,
@@ -218,20 +201,16 @@ def _run(
     as_of: dt.date,
     run_id: str | None,
     clock,
-    loads_after: dt.date | None = None,
     new_days_only: bool = False,
 ) -> RunResult:
     run_id = run_id or str(uuid.uuid4())
     start = clock()
     result = RunResult(run_id, "failed", 0)
     try:
-        _note_build(wh, "loading", loads_after)
         result.rows_loaded = load()
-        staging = wh.read("staging_orders")
-        if new_days_only and (after := unbuilt_after(wh)) is not None:
-            staging = staging.where(F.col("date") > F.lit(after))
-        result.star = build_star(wh, staging)
-        _note_build(wh, "built")
+        new = wh.unbuilt_loads()
+        result.star = build_star(wh, wh.read_written("staging_orders", new) if new_days_only else wh.read("staging_orders"))
+        wh.note_built(new)
         report = quality.quality_report(wh.read("fact_orders"), as_of).collect()
         result.report = report
         quality.enforce_gate(report)
@@ -259,14 +238,14 @@ def run_daily(
     the daily metrics only when the gate passes, and logs the run as success or
     failed (the error is raised again after logging). Safe to rerun after a stop.
 
-    With `new_days_only`, the star is extended from the days loaded since the last
-    finished star build (a partition-pruned read of staging) instead of all of
-    staging: the same result, at a cost that follows the new days' volume rather
-    than the whole history. The days of an interrupted run are among them.
+    With `new_days_only`, the star is extended only from what was loaded into
+    staging, by whatever job, since the last run that finished its star: the same
+    result, at a cost that follows the new orders rather than the whole history.
+    Staging rows that the warehouse was given count as built.
     """
     day = lake_ops.as_date(as_of) if as_of else clock().date()
     load = lambda: incremental_load(wh, lake)[0]
-    return _run(wh, DAILY_JOB, load, day, run_id, clock, high_water_mark(wh), new_days_only)
+    return _run(wh, DAILY_JOB, load, day, run_id, clock, new_days_only)
 
 
 def run_backfill(

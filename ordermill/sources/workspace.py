@@ -50,6 +50,22 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never one given by a caller)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    files, hpath = _file_system(spark, path)
+    files.delete(hpath, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which a file system shows at once or not at all."""
+    files, hpath = _file_system(spark, path)
+    files.create(hpath, True).close()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path matches a pattern with `*`, in order; none if there is no such folder."""
+    files, hpath = _file_system(spark, pattern)
+    return sorted(str(status.getPath()) for status in files.globStatus(hpath) or [])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.plans import runs
 from ordermill.sources import lake as lake_ops
+from ordermill.sources import warehouse
 from ordermill.sources.warehouse import Warehouse
 
 D = dt.date.fromisoformat
@@ -265,7 +266,46 @@ def test_days_of_an_interrupted_run_reach_the_facts(spark, scratch, lake, monkey
             runs.run_daily(wh, second, as_of="2026-01-04", new_days_only=True)
     runs.run_daily(wh, lake_ops.read_lake(spark, lake), as_of="2026-01-06", new_days_only=True)
     assert {r.order_id[:10] for r in wh.read("fact_orders").collect()} == {"2026-01-03", "2026-01-04", "2026-01-06"}
-    assert runs.unbuilt_after(wh) is None or runs.unbuilt_after(wh) >= D("2026-01-06")
+    assert wh.unbuilt_loads() == []
+
+
+def test_separate_loads_reach_the_facts_of_a_run_over_new_days(spark, scratch, lake):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    landed = lake_ops.read_lake(spark, lake)
+    runs.run_daily(wh, landed.where("date = '2026-01-03'"), as_of="2026-01-03", new_days_only=True)
+    runs.incremental_load(wh, landed.where("date <= '2026-01-04'"))
+    lake_ops.land_orders(orders(spark, ["2026-01-02"]), lake)  # late, so only a load of its own picks it up
+    runs.load_partition(wh, lake_ops.read_lake(spark, lake), "2026-01-02")
+    runs.run_daily(wh, lake_ops.read_lake(spark, lake), as_of="2026-01-06", new_days_only=True)
+    days = ["2026-01-02", "2026-01-03", "2026-01-04", "2026-01-06"]
+    assert sorted(r.order_id for r in wh.read("fact_orders").collect()) == [f"{d}-{i}" for d in days for i in range(2)]
+
+
+def test_a_load_that_stops_halfway_is_run_again(spark, scratch, lake, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    landed = lake_ops.read_lake(spark, lake)
+    runs.incremental_load(wh, landed.where("date = '2026-01-03'"))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    for write in (lambda: runs.incremental_load(wh, landed), lambda: runs.backfill(wh, landed, "2026-01-04", "2026-01-04")):
+        with monkeypatch.context() as patch:
+            # All files are there, but the load was never finished.
+            patch.setattr(warehouse, "put_marker", stop)
+            with pytest.raises(KeyboardInterrupt):
+                write()
+        assert staged_days(wh) == [D("2026-01-03")] and runs.high_water_mark(wh) == D("2026-01-03")
+    assert runs.incremental_load(wh, landed) == (4, D("2026-01-03"))
+    assert wh.read("staging_orders").count() == 6
+
+
+def test_created_tables_are_empty_with_the_declared_types(spark, scratch, lake):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    runs.incremental_load(wh, lake_ops.read_lake(spark, lake))
+    wh.create_tables()
+    for name, (schema, _) in schemas.WAREHOUSE_TABLES.items():
+        assert wh.read(name).count() == 0 and wh.read(name).schema == schema
 
 
 def test_given_rows_are_read_in_place(spark, scratch, lake):
@@ -275,8 +315,9 @@ def test_given_rows_are_read_in_place(spark, scratch, lake):
     assert runs.incremental_load(wh, lake_ops.read_lake(spark, lake)) == (4, D("2026-01-03"))
     assert staged_days(wh) == [D("2026-01-03"), D("2026-01-04"), D("2026-01-06")]
     assert {r.date for r in wh.read_written("staging_orders").collect()} == {D("2026-01-04"), D("2026-01-06")}
-    with pytest.raises(ValueError, match="staging_orders"):
-        wh.overwrite_partitions("staging_orders", given)
+    # A day may be replaced whether its rows were given or written.
+    wh.overwrite_partitions("staging_orders", orders(spark, ["2026-01-03", "2026-01-04"], per_day=1, quantity=9))
+    assert sorted((r.date.day, r.quantity) for r in wh.read("staging_orders").collect()) == [(3, 9), (4, 9), (6, 1), (6, 1)]
     # Replacing the table lets go of the given rows.
     runs.backfill(wh, lake_ops.read_lake(spark, lake), "2026-01-04", "2026-01-04")
     assert staged_days(wh) == [D("2026-01-04")]
