@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
 from ordermill.operators import audits, baskets, history, metrics, models, monitoring, quality, sketches, star
-from ordermill.plans import dashboard, runs
+from ordermill.plans import dashboard, repairs, runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources.tables import read_table, register_views
 from ordermill.sources.warehouse import Warehouse
@@ -543,6 +543,24 @@ def backfill_run(spark: SparkSession, data_dir: str, start, end, allow_missing:
     return wh.read("staging_orders")
 
 
+def repair_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring staging in line with the lake up to its mark; returns one row per day replaced."""
+    wh = open_warehouse(spark, data_dir, "repair_staging", ["staging_orders"])
+    return repairs.repair_staging(wh, _lake(spark, data_dir))
+
+
+def repair_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave one fact row per order id; returns the repaired facts."""
+    wh = open_warehouse(spark, data_dir, "repair_facts", ["fact_orders"])
+    return repairs.repair_fact_table(wh)[0]
+
+
+def fill_missing_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the dimension rows that the facts refer to; returns the rows added."""
+    wh = open_warehouse(spark, data_dir, "fill_dimensions", _RUN_TABLES)
+    return repairs.fill_missing_dimension_rows(wh)
+
+
 def land_order_batch(spark: SparkSession, lake_path: str, batch: DataFrame) -> DataFrame:
     """Write a batch into an existing lake, replacing only its days; returns the lake read back."""
     lake_ops.land_orders(batch, lake_path)

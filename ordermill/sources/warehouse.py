@@ -59,6 +59,11 @@ class Warehouse:
         finished = [p.rsplit("/", 1)[0] for p in matching_paths(self.spark, f"{self.path(name)}/version=*/load=*/{_COMPLETE}")]
         return [p for p in finished if p.rsplit("/", 1)[0] == finished[-1].rsplit("/", 1)[0]]
 
+    def earlier_versions(self, name: str) -> list[str]:
+        """Folders of versions that were replaced. Nothing reads them but jobs that began before that."""
+        current = [p.rsplit("/", 1)[0] for p in self.loads(name)[-1:]]
+        return [p for p in matching_paths(self.spark, f"{self.path(name)}/version=*") if current and p < current[0]]
+
     def read(self, name: str) -> DataFrame:
         """The table with its declared columns: its given rows, if any, and those written under the root."""
         written = self.read_written(name)
