@@ -10,6 +10,7 @@ ranges to shards of fixed-stride records: record `i` of a shard starts at byte
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,25 +67,31 @@ def slot_of(number: Column, total: int, key: int) -> Column:
 def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: int = 1) -> DataFrame:
     """Join the documents of each task, each ended by `end_id`, and cut them into sequences of `length` tokens.
 
-    Returns `part`, `number` (from 0 within the part) and `ids` (binary,
-    little-endian unsigned 16-bit). The last sequence of a part is filled up
-    with `end_id`. The column `text` is read; a NULL text counts as empty.
+    Returns `part`, `number` (from 0 within the part), `ids` (binary,
+    little-endian unsigned 16-bit; a vocabulary with greater ids is an error) and
+    `ids_crc32`. The last sequence of a part is filled up with `end_id`. The
+    column `text` is read; a NULL text counts as empty.
     """
     with open(tokenizer_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, part = word_ids(model.value), TaskContext.get().partitionId()
-        end, stride, left, number = np.array([end_id], "<u2").tobytes(), 2 * length, bytearray(), 0
+        # Ids are gathered as the encoder gives them, in 32 bits each, and shortened many at a time.
+        end, stride, left, number = np.array([end_id], "<u4").tobytes(), 4 * length, bytearray(), 0
 
-        def cut(ids: bytes) -> pa.RecordBatch:
+        def cut(octets: bytes) -> pa.RecordBatch:
             nonlocal number
-            rows = [ids[i : i + stride] for i in range(0, len(ids) - stride + 1, stride)]
+            ids = np.frombuffer(octets, "<u4")[: len(octets) // stride * length]
+            if ids.max(initial=0) > 0xFFFF:
+                raise ValueError(f"token id {ids.max()} does not fit the shards' 16-bit records")
+            rows = [row.tobytes() for row in ids.astype("<u2").reshape(-1, length)]
             numbers = np.arange(number, number + len(rows))
             number += len(rows)
+            sums = pa.array([zlib.crc32(row) for row in rows], pa.int64())
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(rows), part, np.int32)), pa.array(numbers), pa.array(rows, pa.binary())],
-                names=["part", "number", "ids"],
+                [pa.array(np.full(len(rows), part, np.int32)), pa.array(numbers), pa.array(rows, pa.binary()), sums],
+                names=["part", "number", "ids", "ids_crc32"],
             )
 
         for batch in batches:
@@ -92,14 +99,15 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
                 words = [(t or "").replace("\n", " ").split(" ") for t in batch.slice(at, 500).column(0).to_pylist()]
                 ids_of = memo.lookup(words)
                 for own in words:
-                    left += np.frombuffer(b"".join(map(ids_of, own)), "<u4").astype("<u2").tobytes() + end
+                    left += b"".join(map(ids_of, own))
+                    left += end
                     if len(left) >= 64 * stride:
                         yield cut(bytes(left))
                         del left[: len(left) // stride * stride]
         if left:
-            yield cut(bytes(left) + end * (-len(left) // 2 % length))
+            yield cut(bytes(left) + end * (-len(left) // 4 % length))
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(encode, "part int, number long, ids binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(encode, "part int, number long, ids binary, ids_crc32 long")
 
 
 def write_in_training_order(
@@ -126,9 +134,9 @@ def write_in_training_order(
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
     )
     (
-        placed.select("shard", "slot", "ids").repartitionByRange(max(1, -(-total // per_shard)), "shard")
+        placed.select("shard", "slot", "ids").repartitionById(max(1, -(-total // per_shard)), "shard")
         .sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string").alias("value"))
         .write.partitionBy("shard").option("lineSep", "\n").text(f"{workspace}/shards")
     )
     position = (F.col("slot") % per_shard) * (2 * length + 1)
-    return placed.select("slot", "shard", position.alias("position"), F.crc32("ids").alias("ids_crc32"), "part", "number")
+    return placed.select("slot", "shard", position.alias("position"), "ids_crc32", "part", "number")
