@@ -19,7 +19,7 @@ D = dt.date
 
 def landed(spark, rows):
     """Rows of (order id, customer, landing day of January)."""
-    return spark.createDataFrame([(o, c, "p", "2026-01-01T10:00:00", 2.5, 2, None, "US", D(2026, 1, d)) for o, c, d in rows], schemas.LAKE)
+    return spark.createDataFrame([(o, c, "p", "2026-01-01T10:00:00", 2.5, 2, None, "US", D(2026, 1, d)) for o, c, d in rows], schemas.LAKE).coalesce(1).cache()
 
 
 def content(df):
