@@ -86,16 +86,14 @@ def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_positive(_facts(spark, data_dir))
 
 
-def quality_gate(
-    spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, enforce: bool = False
-) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, stop: bool = True) -> DataFrame:
     """The quality report over the stored facts.
 
-    With `enforce`, the report is computed once, then `QualityGateError` is
-    raised if an error-level check failed; otherwise the report is returned.
+    With `stop`, a failed error-level check raises `QualityGateError` once the
+    report is logged; the error carries its rows too.
     """
     report = quality.quality_report(_facts(spark, data_dir), as_of or runs.utc_now().date())
-    if not enforce:
+    if not stop:
         return report
     rows = report.collect()
     quality.enforce_gate(rows)
@@ -132,18 +130,18 @@ def revenue_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split landed orders into rows fit to load and rows set aside with a reason.
 
-    Both sets are written to a new folder under the shared location: `ready/`
-    for loading and `quarantine/`, partitioned by reason. The set-aside rows are
-    returned read back; `quarantine_reason_counts` reports them per reason.
+    One pass writes all rows to `orders/` in a new folder under the shared
+    location, partitioned by reason; those fit to load have none. Their number
+    per reason is logged and written to `counts/`. Returns the rows set aside.
     """
     root = new_workspace(spark, "quarantine")
-    tagged = audits.quarantine_reason(_lake(spark, data_dir))
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/ready")
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("reason").parquet(
-        f"{root}/quarantine"
-    )
-    quarantined = StructType(schemas.LAKE.fields + [StructField("reason", StringType(), True)])
-    return spark.read.schema(quarantined).parquet(f"{root}/quarantine")
+    audits.quarantine_reason(_lake(spark, data_dir)).write.partitionBy("reason").parquet(f"{root}/orders")
+    orders = spark.read.schema(StructType(schemas.LAKE.fields + [StructField("reason", StringType(), True)])).parquet(f"{root}/orders")
+    # Only folder names and row counts of the files are read here.
+    counts = materialize(orders.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).coalesce(1), f"{root}/counts")
+    for r in counts.collect():  # one row per rule
+        log.info("%d landed rows: %s", r["rows"], r["reason"] or "fit to load")
+    return orders.where(F.col("reason").isNotNull())
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -606,7 +604,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, max_lag_days: int =
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream one fact row per order id from the landed orders laid out as a lake."""
+    """Stream one fact row per order id from the landed orders laid out as a lake; returns them with their copies."""
     root, lake_path = _stream_workspace(spark, data_dir, "stream_dedup")
-    ingest.stream_dedup_orders(spark, lake_path, f"{root}/feed", f"{root}/checkpoint").awaitTermination()
-    return ingest.read_dedup_sink(spark, f"{root}/feed")
+    ingest.stream_dedup_orders(spark, lake_path, f"{root}/orders", f"{root}/checkpoint").awaitTermination()
+    return ingest.read_copies(spark, f"{root}/orders").join(ingest.read_feed(spark, f"{root}/orders"), "order_id")

@@ -139,12 +139,9 @@ def payment_method_mix(fact: DataFrame) -> DataFrame:
         F.count("order_id").alias("total_orders"),
         F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
     )
-    # The grand total is one number: compute it first and apply it as a literal.
-    total = fact.agg(F.sum("total_amount").alias("t")).first()["t"]
-    if total is None or total == 0:
-        share = F.lit(None).cast("double")
-    else:
-        share = F.col("revenue").cast("double") / F.lit(float(total))
+    # The grand total comes from the few groups, not from another scan of the facts.
+    total = F.sum("revenue").over(Window.partitionBy())
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     return groups.select("payment_method", "total_orders", "revenue", share.alias("revenue_share"))
 
 
@@ -311,7 +308,6 @@ def revenue_consistency_check(fact: DataFrame) -> DataFrame:
     counts rows. Each route is one aggregation of the facts.
     """
     direct = fact.agg(F.sum("total_amount").cast("decimal(38,2)").alias("t"))
-    fact_total = direct.first()["t"]
     daily = daily_sales_metrics(fact).agg(F.sum("revenue").alias("t"))
     customer = customer_lifetime_value(fact).agg(F.sum("lifetime_value").alias("t"))
     product = _product_groups(fact).agg(F.sum("total_revenue").alias("t"))
@@ -322,7 +318,7 @@ def revenue_consistency_check(fact: DataFrame) -> DataFrame:
         .unionByName(product.select(F.lit("product").alias("route"), "t"))
     )
     total = F.col("t").cast("decimal(38,2)")
-    expected = F.lit(fact_total).cast("decimal(38,2)")
+    expected = F.max(F.when(F.col("route") == "fact", total)).over(Window.partitionBy())  # over four rows
     return routes.select("route", total.alias("total"), total.eqNullSafe(expected).alias("agrees"))
 
 

@@ -8,13 +8,20 @@ collected but the final few numbers.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 class QualityGateError(RuntimeError):
-    """Raised when an error-level check of the quality gate fails."""
+    """Raised when an error-level check of the quality gate fails; `report` holds the rows of all checks."""
+
+    def __init__(self, message: str, report: list):
+        super().__init__(message)
+        self.report = report
 
 
 def _as_date(d: dt.date | str) -> dt.date:
@@ -90,14 +97,17 @@ def quality_report(fact: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def enforce_gate(report_rows: list) -> None:
-    """Raise `QualityGateError` when an error-level row of a collected report failed.
+    """Log a collected report, then raise `QualityGateError` if an error-level check failed.
 
     Warnings never stop a run.
     """
+    for r in report_rows:
+        level = logging.INFO if r["passed"] else logging.WARNING
+        log.log(level, "%s check %s: observed %d, %s", r["severity"], r["check_name"], r["observed"], "passed" if r["passed"] else "failed")
     failed = [r["check_name"] for r in report_rows if r["severity"] == "error" and not r["passed"]]
     if failed:
         detail = ", ".join(f"{r['check_name']}={r['observed']}" for r in report_rows if r["check_name"] in failed)
-        raise QualityGateError(f"quality gate failed: {detail}")
+        raise QualityGateError(f"quality gate failed: {detail}", report_rows)
 
 
 def key_check(table: DataFrame, table_name: str, key: str) -> DataFrame:

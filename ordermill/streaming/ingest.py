@@ -58,10 +58,10 @@ def read_staging_sink(spark: SparkSession, staging_path: str) -> DataFrame:
     return spark.read.schema(schemas.STAGING).parquet(staging_path)
 
 
-def _versioned_sink(out_path: str):
+def _versioned_sink(out_path: str, *partitions: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch id is carried by the folder name and read back as a partition column.
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*partitions).parquet(f"{out_path}/batch_id={batch_id}")
 
     return write
 
@@ -119,10 +119,13 @@ def read_daily_metrics_sink(spark: SparkSession, out_path: str) -> DataFrame:
     return _latest_per_key(spark, out_path, "order_date", DAILY_STREAM_SCHEMA)
 
 
-DEDUP_SCHEMA = (
-    "order_id string, first_landed_date date, copies bigint, customer_id string, product_id string, "
-    "order_date date, quantity int, price decimal(10,2), total_amount decimal(12,2), payment_method string"
+FEED_SCHEMA = (
+    "order_id string, customer_id string, product_id string, order_date date, quantity int, price decimal(10,2), "
+    "total_amount decimal(12,2), payment_method string"
 )
+COPIES_SCHEMA = "order_id string, first_landed_date date, copies bigint"
+# A micro-batch writes the ids it brings for the first time and the ones it changes to separate folders.
+_FIRST = "first boolean"
 
 
 def stream_dedup_orders(
@@ -134,13 +137,15 @@ def stream_dedup_orders(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """One fact row per order id from the landing stream, replays and repeats suppressed.
-
-    State per order id (first landing day, copies seen, and the row from the
-    first landing day) lives in the checkpoint's state store and survives
-    restarts. Each micro-batch writes the ids it changed; a replay only raises
-    `copies`, and the row itself stays the one from the earliest landing day.
-    Rows with a NULL order id are dropped.
+    """One fact row per order id from the landing stream, and how many copies of it landed.
+
+    This keeps two outputs. The feed is append-only: an id's row, from its
+    earliest landing day so far, is written in the micro-batch in which the id
+    first appears and never again. The table of copies gets a new version of an
+    id whenever replays arrive. Read them with `read_feed` and `read_copies`.
+    What is known of each id lives in the checkpoint's state store and survives
+    restarts; a micro-batch that runs again replaces its own files. Rows with a
+    NULL order id are dropped.
     """
     rows = lake_stream(spark, lake_path, max_files_per_trigger).where(F.col("order_id").isNotNull())
     price = F.col("price").cast("decimal(10,2)")
@@ -154,14 +159,27 @@ def stream_dedup_orders(
         line_total(price, qty).alias("total_amount"),
         F.col("payment_method").alias("payment_method"),
     )
-    agg = rows.groupBy("order_id").agg(
+    # The current time is that of the micro-batch, also when it runs again after a stop.
+    ids = rows.withColumn("now", F.current_timestamp()).groupBy("order_id").agg(
         F.min("date").alias("first_landed_date"),
         F.count(F.lit(1)).alias("copies"),
-        F.min_by(fact, "date").alias("f"),
-    ).select("order_id", "first_landed_date", "copies", "f.*")
-    writer = agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_path))
+        F.min_by(fact, "date").alias("fact"),
+        F.min("now").alias("first_batch"),
+        F.max("now").alias("this_batch"),
+    )
+    changed = ids.select(
+        "order_id", "first_landed_date", "copies", "fact.*", (F.col("first_batch") == F.col("this_batch")).alias("first")
+    )
+    writer = changed.writeStream.outputMode("update").foreachBatch(_versioned_sink(out_path, "first"))
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-def read_dedup_sink(spark: SparkSession, out_path: str) -> DataFrame:
-    return _latest_per_key(spark, out_path, "order_id", DEDUP_SCHEMA)
+def read_feed(spark: SparkSession, out_path: str) -> DataFrame:
+    """The append-only feed: one fact row per order id."""
+    rows = spark.read.schema(schemas.columns(f"{FEED_SCHEMA}, {_FIRST}")).parquet(out_path)
+    return rows.where("first").select(*schemas.columns(FEED_SCHEMA).fieldNames())
+
+
+def read_copies(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each order id's first landing day and number of copies as of the last micro-batch."""
+    return _latest_per_key(spark, out_path, "order_id", COPIES_SCHEMA)

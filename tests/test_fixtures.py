@@ -201,17 +201,16 @@ def test_money_label(spark):
     assert [r[0] for r in df.select(money_label(F.col("x"))).collect()] == ["$1,234.50", None]
 
 
-def test_quality_gate_job_enforces_on_request(spark, data_root):
+def test_quality_gate_reports_before_it_stops(spark, data_root, caplog):
     from ordermill import jobs
 
-    folder = f"{data_root}/sf0.001"
-    assert jobs.quality_gate(spark, folder, "2025-06-30").count() == 4
-    failing = [r for r in jobs.quality_gate(spark, folder, "2025-06-30").collect() if r["severity"] == "error" and not r["passed"]]
-    if failing:
-        with pytest.raises(quality.QualityGateError):
-            jobs.quality_gate(spark, folder, "2025-06-30", enforce=True)
-    else:
-        assert jobs.quality_gate(spark, folder, "2025-06-30", enforce=True).count() == 4
+    folder = f"{data_root}/odd"
+    report = jobs.quality_gate(spark, folder, "2025-06-30", stop=False).collect()
+    assert [r.check_name for r in report if r.severity == "error" and not r.passed]
+    with caplog.at_level("INFO"), pytest.raises(quality.QualityGateError) as stopped:
+        jobs.quality_gate(spark, folder, "2025-06-30")
+    assert stopped.value.report == report
+    assert all(any(f"check {r.check_name}: observed {r.observed}" in line for line in caplog.messages) for r in report)
 
 
 def test_first_order_ties_prefer_a_known_country(spark):

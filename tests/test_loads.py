@@ -199,8 +199,8 @@ def test_quarantine_split_is_an_exact_round_trip(spark, data_root):
 
     folder = f"{data_root}/odd"
     quarantined = jobs.quarantine_invalid_orders(spark, folder)
-    root = quarantined.inputFiles()[0].split("/quarantine/")[0]
-    ready = lake_ops.read_lake(spark, f"{root}/ready")
+    root = quarantined.inputFiles()[0].split("/orders/")[0]
+    ready = spark.read.schema(quarantined.schema).parquet(f"{root}/orders").where("reason IS NULL").drop("reason")
     landed = jobs._lake(spark, folder)
     from collections import Counter
 
@@ -208,6 +208,7 @@ def test_quarantine_split_is_an_exact_round_trip(spark, data_root):
     assert both == Counter(map(tuple, landed.collect()))
     counts = {r["reason"]: r["rows"] for r in jobs.quarantine_reason_counts(spark, folder).collect()}
     assert sum(counts.values()) == quarantined.count()
+    assert {r.reason: r.rows for r in spark.read.parquet(f"{root}/counts").collect()} == counts | {None: ready.count()}
     assert set(counts) <= {"null_order_id", "bad_timestamp", "missing_amount", "non_positive_amount"}
 
 

@@ -13,7 +13,7 @@ from ordermill.testing import diff, duckdb_rows
 # The parameters the reference SQL files are written for.
 CALLS = {
     "check_freshness": lambda s, d: jobs.check_freshness(s, d, as_of="2025-06-30"),
-    "quality_gate": lambda s, d: jobs.quality_gate(s, d, as_of="2025-06-30"),
+    "quality_gate": lambda s, d: jobs.quality_gate(s, d, as_of="2025-06-30", stop=False),
     "lapsed_customers": lambda s, d: jobs.lapsed_customers(s, d, as_of="2025-06-30", days=60),
     "missing_lake_days": lambda s, d: jobs.missing_lake_days(s, d, "2025-07-01", "2026-12-31"),
     "load_lake_day": lambda s, d: jobs.load_lake_day(s, d, day="2026-09-12"),

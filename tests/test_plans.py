@@ -25,7 +25,7 @@ def test_no_python_udfs(spark, folder):
     for name in ["daily_sales_metrics", "customer_lifetime_value", "order_facts", "check_foreign_keys",
                  "replayed_orders", "revenue_by_country", "landed_value_variants", "quality_gate"]:
         fn = getattr(jobs, name)
-        p = plan(fn(spark, folder) if name != "quality_gate" else fn(spark, folder, "2025-06-30"))
+        p = plan(fn(spark, folder) if name != "quality_gate" else fn(spark, folder, "2025-06-30", stop=False))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, name
 
 

@@ -82,11 +82,16 @@ def test_stream_daily_metrics_do_not_depend_on_the_order_of_arrival(spark, scrat
 def test_stream_dedup_emits_one_row_per_id(spark, scratch):
     lake = f"{scratch}/lake"
     lake_ops.land_orders(landed(spark, FIRST), lake)
-    ingest.stream_dedup_orders(spark, lake, f"{scratch}/feed", f"{scratch}/ck").awaitTermination()
+    ingest.stream_dedup_orders(spark, lake, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    first = {tuple(r) for r in ingest.read_feed(spark, f"{scratch}/out").collect()}
+    files = set(ingest.read_feed(spark, f"{scratch}/out").inputFiles())
     lake_ops.land_orders(landed(spark, SECOND), lake)
-    ingest.stream_dedup_orders(spark, lake, f"{scratch}/feed", f"{scratch}/ck").awaitTermination()
-    got = {r["order_id"]: r for r in ingest.read_dedup_sink(spark, f"{scratch}/feed").collect()}
-    assert sorted(got) == ["o1", "o2", "o3", "o4"]
+    ingest.stream_dedup_orders(spark, lake, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    feed = ingest.read_feed(spark, f"{scratch}/out")
+    # The feed only grew: a replay writes no id again and changes nothing that was there.
+    assert files < set(feed.inputFiles()) and first < {tuple(r) for r in feed.collect()}
+    assert sorted(r.order_id for r in feed.collect()) == ["o1", "o2", "o3", "o4"]
+    got = {r["order_id"]: r for r in ingest.read_copies(spark, f"{scratch}/out").join(feed, "order_id").collect()}
     assert got["o1"]["copies"] == 3 and got["o1"]["first_landed_date"] == D("2026-01-01")
     assert got["o1"]["total_amount"] == Decimal("10.00") and got["o1"]["order_date"] == D("2026-01-01")
     assert got["o4"]["copies"] == 1 and got["o4"]["total_amount"] == Decimal("9.00")
