@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill import schemas
 from ordermill.operators import audits, baskets, history, metrics, models, monitoring, quality, sketches, star
-from ordermill.plans import dashboard, repairs, runs
+from ordermill.plans import closing, dashboard, repairs, runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources.tables import read_table, register_views
 from ordermill.sources.warehouse import Warehouse
@@ -559,6 +559,12 @@ def fill_missing_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame
     return repairs.fill_missing_dimension_rows(wh)
 
 
+def month_end_close(spark: SparkSession, data_dir: str, close_days: int = 1) -> DataFrame:
+    """Book the landed orders by month and write the closed months; returns the books of all months."""
+    wh = open_warehouse(spark, data_dir, "month_end", ["fact_orders"])
+    return closing.close_months(wh, _lake(spark, data_dir), close_days)
+
+
 def land_order_batch(spark: SparkSession, lake_path: str, batch: DataFrame) -> DataFrame:
     """Write a batch into an existing lake, replacing only its days; returns the lake read back."""
     lake_ops.land_orders(batch, lake_path)

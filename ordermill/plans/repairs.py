@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import schemas
@@ -119,6 +119,41 @@ def repair_fact_table(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return wh.read("fact_orders"), aside
 
 
+def correct_orders(wh: Warehouse, landed_again: DataFrame) -> DataFrame:
+    """Carry lake rows that were landed again with other values through to the facts and daily metrics.
+
+    Returns one row per order id of these rows: `outcome`, `fact_rows` (how many
+    the facts hold of it) and `revenue_change`. An id is `corrected` if a fact
+    row of it differs from the landed one; all of its fact rows then take the
+    landed values. It is `unchanged` if none does, `not_stored` if there are no
+    fact rows, and in `conflict` if its landed rows differ from each other, so
+    that nothing tells which is right.
+    """
+    facts = star.order_facts(schemas.conform(landed_again, schemas.STAGING))
+    row = F.struct(*schemas.FACT.fieldNames())
+    news = facts.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min(row).alias("right"), F.max(row).alias("other"))
+    fact = wh.read("fact_orders")
+    stored = fact.join(news.select("order_id", "right"), "order_id").select(row.alias("stored"), "order_id", "right")
+    held = stored.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.max(F.col("stored") != F.col("right")).alias("differs"),
+        F.sum(F.coalesce("right.total_amount", F.lit(0)) - F.coalesce("stored.total_amount", F.lit(0))).alias("change"),
+    )
+    outcome = (
+        F.when(F.col("right") != F.col("other"), "conflict").when(F.col("fact_rows").isNull(), "not_stored").when(F.col("differs"), "corrected")
+    )
+    judged = wh.materialize(news.join(held, "order_id", "left").withColumn("outcome", F.coalesce(outcome, F.lit("unchanged"))), "corrections")
+    corrected = judged.where("outcome = 'corrected'").select("order_id", "right")
+    if not corrected.isEmpty():
+        with_id, without = fact.where(F.col("order_id").isNotNull()), fact.where(F.col("order_id").isNull())
+        merged = with_id.select("order_id", row.alias("stored")).join(corrected, "order_id", "left").select(F.coalesce("right", "stored").alias("fact"))
+        wh.overwrite("fact_orders", merged.select("fact.*").unionByName(without))
+    # Also when nothing is left to correct: an earlier run may have stopped right here.
+    runs.refresh_daily_metrics(wh)
+    change = F.when(F.col("outcome") == "corrected", F.col("change")).otherwise(F.lit(0)).cast("decimal(38,2)")
+    return judged.select("order_id", "outcome", F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"), change.alias("revenue_change"))
+
+
 # --- dimensions ------------------------------------------------------------------------
 
 
@@ -169,16 +204,51 @@ def fill_missing_dimension_rows(wh: Warehouse) -> DataFrame:
     return added
 
 
+def _unified() -> Column:
+    return F.lower(strip_space(F.col("customer_id")))
+
+
+def unify_customer_ids(wh: Warehouse) -> DataFrame:
+    """Give each customer one id, without white space around it and in lower case, in staging, facts and dimension.
+
+    Dimension rows that share an id become one, with the country and date of the
+    one seen first. Returns the dimension with `merged_rows`, how many rows each
+    one was before, and `fact_rows`, how many facts carry its id. The dimension
+    is done last, so a run after a stop still sees what there is to merge.
+    """
+    differs = ~F.col("customer_id").eqNullSafe(_unified())
+    measures = F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue")
+    staging, fact = wh.read("staging_orders"), wh.read("fact_orders")
+    days = [r["date"] for r in staging.where(differs).select("date").distinct().collect()]  # at most one per calendar day
+    if days:
+        rows = staging.where(F.col("date").isin(days))
+        before = rows.count()
+        written = wh.overwrite_partitions("staging_orders", rows.withColumn("customer_id", _unified()))
+        if written != before:
+            raise RepairError(f"staging had {before} rows on the days written, now {written}")
+    if not fact.where(differs).isEmpty():
+        unified = wh.materialize(fact.withColumn("customer_id", _unified()), "unified-facts")
+        if unified.agg(*measures).first() != fact.agg(*measures).first():
+            raise RepairError("unified facts differ in their rows or revenue")
+        wh.overwrite("fact_orders", unified)
+
+    seen = F.struct(F.col("first_seen_date").isNull().alias("unseen"), "first_seen_date", "customer_id", "country")
+    merged = wh.read("dim_customer").groupBy(_unified().alias("unified")).agg(F.min(seen).alias("first"), F.count(F.lit(1)).alias("merged_rows"))
+    merged = wh.materialize(merged.select(F.col("unified").alias("customer_id"), "first.country", "first.first_seen_date", "merged_rows"), "unified-customers")
+    wh.overwrite("dim_customer", merged)
+    carried = wh.read("fact_orders").where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("fact_rows"))
+    return merged.join(carried, "customer_id", "left").withColumn("fact_rows", F.coalesce("fact_rows", F.lit(0)))
+
+
 # --- erasure -----------------------------------------------------------------------------
 
 
 def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Add `listed`: whether the row's customer is one of `ids` in any spelling (case and white space around it)."""
-    spelled = lambda: F.lower(strip_space(F.col("customer_id")))
-    wanted = ids.select(spelled().alias("spelling")).na.drop().distinct().withColumn("listed", F.lit(True))
+    wanted = ids.select(_unified().alias("spelling")).na.drop().distinct().withColumn("listed", F.lit(True))
     known = F.col("customer_id").isNotNull()
     # Rows without a customer would all meet in one task of the join.
-    found = rows.where(known).withColumn("spelling", spelled()).join(wanted, "spelling", "left").drop("spelling")
+    found = rows.where(known).withColumn("spelling", _unified()).join(wanted, "spelling", "left").drop("spelling")
     return found.withColumn("listed", F.coalesce("listed", F.lit(False))).unionByName(rows.where(~known).withColumn("listed", F.lit(False)))
 
 

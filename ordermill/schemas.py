@@ -79,6 +79,8 @@ DAILY_METRICS = columns(
     "metric_date date, total_orders bigint, revenue decimal(22,2), avg_order_value decimal(10,2)"
 )
 
+MONTH_BOOKS = columns("booked_month date, order_month date, orders bigint, revenue decimal(38,2)")
+
 RUN_DAYS = columns("run_id string, date date")
 RUN_LOG = columns(
     "run_id string, dag_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
@@ -94,6 +96,7 @@ WAREHOUSE_TABLES: dict[str, tuple[StructType, str | None]] = {
     "fact_orders": (FACT, "order_id"),
     "daily_sales_metrics": (DAILY_METRICS, "metric_date"),
     "pipeline_runs": (RUN_LOG, "run_id"),
+    "closed_months": (MONTH_BOOKS, None),
 }
 
 

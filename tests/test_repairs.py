@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill import schemas
-from ordermill.plans import repairs, runs
+from ordermill.plans import closing, repairs, runs
 from ordermill.sources import lake as lake_ops
 from ordermill.sources import warehouse
 from ordermill.sources.warehouse import Warehouse
@@ -146,3 +146,61 @@ def test_erasure_finishes_after_a_stop(spark, scratch, stop, finished):
     assert all({r.customer_id for r in t.collect()} == left for t in (lake_ops.read_lake(spark, lake_path), wh.read("staging_orders"), wh.read("fact_orders")))
     assert {r.customer_id for r in wh.read("dim_customer").collect()} == {"c2", "c11"}
     assert wh.earlier_versions("fact_orders") and not set(wh.earlier_versions("fact_orders")) & {p.rsplit("/", 1)[0] for p in wh.loads("fact_orders")}
+
+
+def test_corrected_orders_reach_facts_and_metrics(spark, scratch, stop):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = landed(spark, [("a", "c", 1), ("b", "c", 1), ("b", "c", 2), ("x", "c", 1), ("same", "c", 1), (None, "c", 1)])
+    runs.incremental_load(wh, first)
+    runs.build_star(wh, wh.read("staging_orders"))
+    again = landed(spark, [("a", "c", 3), ("b", "c", 3), ("x", "c", 3), ("new", "c", 3), (None, "c", 3)]).withColumn("quantity", repairs.F.lit(5).cast("long"))
+    again = again.unionByName(landed(spark, [("x", "c", 3), ("same", "c", 3)]))
+    resume = stop(0)
+    with pytest.raises(KeyboardInterrupt):
+        repairs.correct_orders(wh, again)
+    resume()
+    more = Decimal("7.50")
+    assert {tuple(r) for r in repairs.correct_orders(wh, again).collect()} == {
+        ("a", "corrected", 1, more), ("b", "corrected", 2, 2 * more), ("x", "conflict", 1, 0), ("new", "not_stored", 0, 0), ("same", "unchanged", 1, 0),
+    }
+    assert sorted((r.order_id or "", r.quantity) for r in wh.read("fact_orders").collect()) == [("", 2), ("a", 5), ("b", 5), ("b", 5), ("same", 2), ("x", 2)]
+    assert wh.read("daily_sales_metrics").first().revenue == Decimal("52.50")
+    assert {r.outcome for r in repairs.correct_orders(wh, again).where("order_id IN ('a', 'b')").collect()} == {"unchanged"}
+
+
+def test_spellings_of_a_customer_become_one(spark, scratch, stop):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    runs.incremental_load(wh, landed(spark, [("a", "C1 ", 1), ("b", "c1", 1), ("c", None, 2), ("d", "c2", 3)]))
+    runs.build_star(wh, wh.read("staging_orders"))
+    wh.overwrite("dim_customer", spark.createDataFrame(
+        [("C1 ", None, D(2026, 1, 1)), ("c1", "US", D(2026, 1, 1)), (" c1", "FR", None), ("c2", "DE", None), ("C3", "DE", None)], schemas.DIM_CUSTOMER
+    ))
+    expected = {("c1", None, D(2026, 1, 1), 3, 2), ("c2", "DE", None, 1, 1), ("c3", "DE", None, 1, 0)}
+    resume = stop(2)  # staging and facts are done
+    with pytest.raises(KeyboardInterrupt):
+        repairs.unify_customer_ids(wh)
+    resume()
+    assert {tuple(r) for r in repairs.unify_customer_ids(wh).collect()} == expected
+    for table in ("staging_orders", "fact_orders"):
+        assert Counter(r.customer_id for r in wh.read(table).collect()) == {"c1": 2, None: 1, "c2": 1}
+    assert {tuple(r)[:3] + r[4:] for r in repairs.unify_customer_ids(wh).collect()} == {e[:3] + e[4:] for e in expected}
+
+
+def test_closed_months_never_change(spark, scratch):
+    def orders(rows):
+        """Rows of (order id, order date, landing day)."""
+        return spark.createDataFrame([(o, "c", "p", f"{day}T10:00:00", 2.5, 2, None, "US", D.fromisoformat(at)) for o, day, at in rows], schemas.LAKE).coalesce(1)
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.append("fact_orders", facts(spark, [("old", "c", "p", 1, "1.00")]))
+    january = [("a", "2026-01-05", "2026-01-05"), ("b", "2026-01-31", "2026-02-01"), ("old", "2026-01-05", "2026-01-05"), ("x", "no date", "2026-01-06"), (None, "2026-01-07", "2026-01-07")]
+    jan, feb, mar = D(2026, 1, 1), D(2026, 2, 1), D(2026, 3, 1)
+    books = lambda df: {tuple(r)[:3] for r in df.collect()}
+    assert books(closing.close_months(wh, orders(january))) == {(jan, jan, 3)}
+    assert wh.read("closed_months").count() == 0  # January is open through 1 February
+    late = january + [("c", "2026-01-31", "2026-02-02"), ("a", "2026-01-05", "2026-02-03"), ("d", "2026-03-09", "2026-02-04")]
+    after = {(jan, jan, 3), (feb, jan, 1), (mar, mar, 1)}
+    assert books(closing.close_months(wh, orders(late))) == after
+    assert books(wh.read("closed_months")) == {(jan, jan, 3)}
+    # A row filed under a day long past would change January, had it not been closed.
+    assert books(closing.close_months(wh, orders(late + [("e", "2026-01-08", "2026-01-08")]))) == after
