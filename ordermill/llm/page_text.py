@@ -42,6 +42,8 @@ COMMENTS = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 DECLARATIONS = re.compile(r"""(?:"[^"]*"|'[^']*'|\([^()]*\)|[^;])+""")
 VALUES = {"display": re.compile(r"[a-z][a-z -]*"), "visibility": re.compile("visible|hidden|collapse|inherit|initial|unset|revert")}
 GAPS = re.compile(r"[ \t\n\r\f\v]+")
+# The longest line of a table cell, in characters, that the cells above and below are padded to.
+ALIGNED_WIDTH = 100
 
 
 @dataclass
@@ -230,9 +232,28 @@ def _all_text(node: Element, seen: bool) -> str:
     return "".join(parts)
 
 
+class _Rows(list):
+    """A table's rows of cells. A cell that spans rows keeps its columns free in the rows below."""
+
+    def __init__(self):
+        super().__init__()
+        self._taken_until: dict[int, int] = {}
+
+    def add(self, cell: Element, page: _Page) -> None:
+        if not self:
+            self.append([])
+        row, number = self[-1], len(self) - 1
+        while self._taken_until.get(len(row), -1) >= number:
+            row.append(_Page(page.seen))
+        columns, rows = _span(cell, "colspan"), _span(cell, "rowspan")
+        if rows > 1:
+            self._taken_until.update(dict.fromkeys(range(len(row), len(row) + columns), number + rows - 1))
+        row += [page] + [_Page(page.seen) for _ in range(columns - 1)]
+
+
 def _enter_table(table: Element, page: _Page, seen: bool, todo: list) -> None:
     """Lay the cells out row by row once they are rendered; text outside cells goes before the rows."""
-    rows: list[list[_Page]] = []
+    rows = _Rows()
     page.end_line(spaced=True)
 
     def leave() -> None:
@@ -244,12 +265,10 @@ def _enter_table(table: Element, page: _Page, seen: bool, todo: list) -> None:
     todo.extend((child, page, seen, rows) for child in reversed(table.children))
 
 
-def _enter_part(node: Element, page: _Page, seen: bool, rows: list[list[_Page]], todo: list) -> None:
+def _enter_part(node: Element, page: _Page, seen: bool, rows: _Rows, todo: list) -> None:
     if node.tag in {"td", "th"}:
-        if not rows:
-            rows.append([])
         page = _Page(seen)
-        rows[-1] += [page] + [_Page(seen) for _ in range(_span(node) - 1)]
+        rows.add(node, page)
         todo.extend((child, page, seen, None) for child in reversed(node.children))
         return
     if node.tag == "tr":
@@ -258,12 +277,16 @@ def _enter_part(node: Element, page: _Page, seen: bool, rows: list[list[_Page]],
 
 
 def _put_rows(rows: list[list[_Page]], page: _Page) -> None:
-    """The cells' lines side by side; below a row's first line, no column is drawn after the last text."""
+    """The cells' lines side by side; below a row's first line, no column is drawn after the last text.
+
+    Lines longer than `ALIGNED_WIDTH` are kept whole, but other rows aren't
+    padded to their length, so that the text grows no faster than the page.
+    """
     cells = [[cell.finished() for cell in row] for row in rows if not row or any(cell.seen or cell.lines or cell.parts for cell in row)]
     widths = [0] * max(map(len, cells), default=0)
     for row in cells:
         for i, lines in enumerate(row):
-            widths[i] = max(widths[i], max(map(len, lines), default=0))
+            widths[i] = max(widths[i], max((len(line) for line in lines if len(line) <= ALIGNED_WIDTH), default=0))
     for row in cells:
         for k in range(max(map(len, row), default=0) or 1):
             line = [lines[k] if k < len(lines) else "" for lines in row]
@@ -272,8 +295,8 @@ def _put_rows(rows: list[list[_Page]], page: _Page) -> None:
             page.put(" | ".join(c.ljust(w) for c, w in zip(line, widths, strict=False)).rstrip())
 
 
-def _span(cell: Element) -> int:
-    value = cell.attributes.get("colspan") or ""
+def _span(cell: Element, direction: str) -> int:
+    value = cell.attributes.get(direction) or ""
     return min(1000, max(1, int(value))) if value.isascii() and value.isdigit() else 1
 
 

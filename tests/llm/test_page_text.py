@@ -40,6 +40,19 @@ def test_deep_nesting_and_long_pages():
     assert len(visible_text("<p>word</p>" * 20_000).split()) == 20_000
 
 
+def test_cells_below_a_cell_that_spans_rows():
+    html = "<table><tr><td rowspan=3>all<td>a<td>1<tr><td>b<td>2<tr><td colspan=2>c<tr><td>next<td>d<td>4</table>"
+    assert visible_text(html) == "all  | a | 1\n     | b | 2\n     | c |\nnext | d | 4"
+    assert visible_text("<table><td rowspan=99999>x<td>y<tr><td>z</table>") == "x | y\n  | z"
+
+
+def test_a_long_cell_does_not_widen_its_column():
+    page = "<table><tr><td>" + "long " * 10_000 + "<td>1" + "<tr><td>a<td>2" * 3_000 + "</table>"
+    text = visible_text(page)
+    assert len(text) < 2 * len(page) and text.count("long") == 10_000
+    assert text.splitlines()[1:] == ["a | 2"] * 3_000
+
+
 def test_table_of_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (1, "<p>a", "old"), (2, None, None)], "page_id long, html string, text string")
     got = extract_text(pages)
