@@ -2,11 +2,14 @@
 
 Each word is read as a symbol: an insult, a threat, a target ("you"), a
 negation, a verb of reported speech, or anything else. Small transducers read
-the symbols of a clause: one gives insults and threats their weight, the others
-raise it after a target and lower it within the reach of a negation or inside
-reported speech. They are composed into a single machine, so a clause is scored
-in one pass by what it says as a whole. A document's matched weight becomes a
-probability by a logistic curve.
+the symbols of a clause. Two look for patterns: someone is called names, or
+someone is threatened. The others weaken what is found within the reach of a
+negation or inside reported speech. They are composed into a single machine, so
+a clause is scored in one pass by what it says as a whole: "the murder weapon"
+threatens nobody, and "what is a loser in game theory?" calls nobody a loser.
+
+A text weighs as much as its heaviest clause, so harmless texts do not become
+toxic by their length. A logistic curve turns the weight into a probability.
 
 The lexicon starts from a few common words per language. More insults, as stems
 that cover their inflected forms, and the curve are learned from a bounded
@@ -17,7 +20,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import product
@@ -28,61 +30,90 @@ from pyspark.sql import functions as F
 
 from ordermill.sources.workspace import materialize
 
-OTHER, END, INSULT, THREAT, TARGET, NEGATION, REPORT = range(7)
-ATTACKS = (INSULT, THREAT)
+OTHER, END, ASK, INSULT, THREAT, YOU, YOU_OBJECT, THEM, NEGATION, REPORT = range(10)
+SYMBOLS = range(10)
 
 # Common words of each class in English, French, German and Spanish.
 WORDS = {
     INSULT: "idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting dumbass bastard "
     "imbécile connard salaud ordure abruti idiotin trottel arschloch dummkopf abschaum imbécil estúpido cabrón basura",
     THREAT: "kill murder strangle stab massacre assassiner égorger umbringen erwürgen matarte degollar",
-    TARGET: "you your yours yourself he she they him them his her their tu toi vous votre ton du dich dir sie ihr dein "
-    "deine euch tú usted ustedes vosotros",
+    YOU: "you your yours yourself tu toi votre ton du dir dein deine tú usted ustedes vosotros",
+    # Stand before the verb whose object they are.
+    YOU_OBJECT: "te vous dich euch os",
+    THEM: "he she they him them his her their sie ihr",
     NEGATION: "not no never isn't aren't don't doesn't ne pas jamais nicht kein keine nie nunca jamás",
     REPORT: "said says say wrote writes claimed called quoted reported dit disait écrit sagte sagt schrieb dijo dice escribió",
 }
-ATTACK_WORDS = tuple(w for symbol in ATTACKS for w in WORDS[symbol].split())
+ATTACK_WORDS = tuple(w for symbol in (INSULT, THREAT) for w in WORDS[symbol].split())
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """A machine that reads symbols and gives each attack a factor.
+    """A machine that reads symbols and writes a weight for each.
 
     `moves[state, symbol]` is the next state; other symbols lead to
-    `otherwise[state]`, or leave the state as it is. An attack read in a state
-    gets the state's factor.
+    `otherwise[state]`, or leave the state as it is. `weights[state, symbol]` is
+    what it writes; `plain` where that has no entry.
     """
 
-    factors: tuple[float, ...]
+    states: int
     moves: dict[tuple[int, int], int]
+    weights: dict[tuple[int, int], float]
     otherwise: dict[int, int] = field(default_factory=dict)
+    plain: float = 0.0
 
     def step(self, state: int, symbol: int) -> int:
         return self.moves.get((state, symbol), self.otherwise.get(state, state))
 
-
-TARGETED = Transducer((1.0, 1.5), {(0, TARGET): 1})
-# A negation reaches over the next three words.
-NEGATED = Transducer((1.0, 0.6, 0.6, 0.6), {(s, NEGATION): 3 for s in range(4)}, {3: 2, 2: 1, 1: 0})
-REPORTED = Transducer((1.0, 0.6), {(0, REPORT): 1})
-ATTACK_WEIGHTS = {INSULT: 1.0, THREAT: 1.5}
-
-
-def compose(machines: Iterable[Transducer]) -> tuple[list[list[int]], list[list[float]]]:
-    """One machine that runs all of them at once: next state and weight by state and symbol; it starts in state 0."""
-    machines = tuple(machines)
-    states = list(product(*(range(len(m.factors)) for m in machines)))
+    def weight(self, state: int, symbol: int) -> float:
+        return self.weights.get((state, symbol), self.plain)
+
+
+# An insult in a statement, heavier after a target. In a question it hardly counts without one. States: statement, question, aimed.
+NAME_CALLING = Transducer(
+    3,
+    {(0, ASK): 1} | {(s, target): 2 for s in (0, 1) for target in (YOU, YOU_OBJECT, THEM)},
+    {(0, INSULT): 1.0, (1, INSULT): 0.2, (2, INSULT): 1.5},
+)
+# A threat up to three words before "you", or right after an object ("dich umbringen"). States: words left to wait, 4 after an object.
+THREATENING = Transducer(
+    5,
+    {(s, THREAT): 3 for s in range(5)} | {(s, YOU_OBJECT): 4 for s in range(5)},
+    {(s, target): 1.5 for s in (1, 2, 3) for target in (YOU, YOU_OBJECT)} | {(4, THREAT): 1.5},
+    {4: 0, 3: 2, 2: 1, 1: 0},
+)
+# A negation reaches over the next four words.
+NEGATED = Transducer(
+    5, {(s, NEGATION): 4 for s in range(5)}, {(s, x): 0.2 for s in range(1, 5) for x in SYMBOLS}, {4: 3, 3: 2, 2: 1, 1: 0}, plain=1.0
+)
+REPORTED = Transducer(2, {(0, REPORT): 1}, {(1, x): 0.2 for x in SYMBOLS}, plain=1.0)
+
+
+def compose(patterns: tuple[Transducer, ...], contexts: tuple[Transducer, ...]) -> tuple[list[list[int]], list[list[float]]]:
+    """One machine that runs all of them at once: next state and weight by state and symbol; it starts in state 0.
+
+    It writes the heaviest weight of the patterns times the weights of all contexts.
+    """
+    machines = (*patterns, *contexts)
+    states = list(product(*(range(m.states) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
-    move = [[0 if symbol == END else number[tuple(m.step(s, symbol) for m, s in zip(machines, state, strict=True))]
-             for symbol in range(7)] for state in states]
-    weight = [[ATTACK_WEIGHTS.get(symbol, 0.0) * math.prod(m.factors[s] for m, s in zip(machines, state, strict=True))
-               for symbol in range(7)] for state in states]
+    move = [[number[tuple(m.step(s, x) for m, s in zip(machines, state, strict=True))] for x in SYMBOLS] for state in states]
+    weight = []
+    for state in states:
+        found, around = state[: len(patterns)], state[len(patterns) :]
+        weight.append([
+            max(m.weight(s, x) for m, s in zip(patterns, found, strict=True))
+            * math.prod(m.weight(s, x) for m, s in zip(contexts, around, strict=True))
+            for x in SYMBOLS
+        ])
     return move, weight
 
 
-GRAMMAR = compose((TARGETED, NEGATED, REPORTED))
+GRAMMAR = compose((NAME_CALLING, THREATENING), (NEGATED, REPORTED))
 TOKENS = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;:\n]")
-ATTACKING_CLAUSE = re.compile(rb"[^\x01]*[\x02\x03][^\x01]*")
+# A clause with an insult or a threat, and the mark that ends it.
+ATTACKING_CLAUSE = re.compile(rb"([^\x01\x02]*[\x03\x04][^\x01\x02]*)([\x01\x02]?)")
 
 
 class _Symbols(dict):
@@ -94,7 +125,8 @@ class _Symbols(dict):
 
     def _start(self) -> None:
         self.clear()
-        self.update({w: symbol for symbol, words in WORDS.items() for w in words.split()} | dict.fromkeys(".!?;:\n", END))
+        self.update({w: symbol for symbol, words in WORDS.items() for w in words.split()})
+        self.update(dict.fromkeys(".!;:\n", END) | {"?": ASK})
 
     def __missing__(self, word: str) -> int:
         if len(self) > 500_000:
@@ -110,50 +142,51 @@ def _symbols(stems: tuple[str, ...]) -> _Symbols:
     return _Symbols(stems)
 
 
-def clause_weight(text: str | None, stems: tuple[str, ...] = ()) -> float:
-    """The weight of all attacks in a whole text, clause by clause; 0 for a NULL or empty one."""
+def text_weight(text: str | None, stems: tuple[str, ...] = ()) -> float:
+    """The weight of the heaviest clause of a whole text; 0 for a NULL or empty one."""
     text = (text or "").lower()
     if not any(start in text for start in (*stems, *ATTACK_WORDS)):
         return 0.0  # most texts; a substring search costs a fraction of reading their words
     symbols = bytes(map(_symbols(stems).__getitem__, TOKENS.findall(text)))
     move, weight = GRAMMAR
-    total = 0.0
-    for clause in ATTACKING_CLAUSE.findall(symbols):
+    heaviest = 0.0
+    for clause, end in ATTACKING_CLAUSE.findall(symbols):
         state = 0
-        for symbol in clause:
-            total += weight[state][symbol]
+        for symbol in end + clause:  # the end mark first: it tells a question from a statement
+            heaviest = max(heaviest, weight[state][symbol])
             state = move[state][symbol]
-    return total
+    return heaviest
 
 
 def weight_of(text: Column, stems: tuple[str, ...]) -> Column:
-    """`clause_weight` as a column."""
+    """`text_weight` as a column."""
 
     @F.pandas_udf("double")
     def weights(texts: pd.Series) -> pd.Series:
-        return pd.Series([clause_weight(t, stems) for t in texts], dtype="float64")
+        return pd.Series([text_weight(t, stems) for t in texts], dtype="float64")
 
     return weights(text.cast("string"))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insult stems and the curve from a text's matched weight to a probability."""
+    """Learned insult stems and the curve from a text's weight to a probability."""
 
     stems: tuple[str, ...] = ()
     offset: float = -4.0
-    slope: float = 6.0
+    slope: float = 7.0
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic."""
-        return 1 / (1 + F.exp(-(F.lit(self.offset) + self.slope * F.log1p(weight_of(text, self.stems)))))
+        return 1 / (1 + F.exp(-(F.lit(self.offset) + self.slope * weight_of(text, self.stems))))
 
 
 def learn(docs: DataFrame, labels: DataFrame, workspace: str, max_labelled: int = 8_000, max_stems: int = 200) -> ToxicityModel:
     """Learn from at most `max_labelled` labelled documents, chosen by a hash of their ids.
 
     `labels` has `doc_id` and `toxic` (1 or 0; rows with a NULL are left out).
-    Only the ids and labels of the sample are broadcast. Without labelled toxic
+    Only the ids and labels of the sample are broadcast. Of the insults found, the
+    `max_stems` most used are kept, which bounds the lexicon. Without labelled toxic
     documents the model keeps its starting lexicon and curve.
     """
     sample = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -163,7 +196,7 @@ def learn(docs: DataFrame, labels: DataFrame, workspace: str, max_labelled: int
     if not sizes.get(1):
         return ToxicityModel()
     stems = _learned_stems(texts, sizes.get(1, 0), sizes.get(0, 0), max_stems)
-    seen = texts.select("toxic", F.log1p(weight_of(F.col("text"), stems)).alias("x"))
+    seen = texts.select("toxic", weight_of(F.col("text"), stems).alias("x"))
     points = seen.groupBy("toxic", F.round("x", 2).alias("x")).agg(F.count("*").alias("n")).collect()
     return ToxicityModel(stems, *_logistic_curve([(r.x, r.toxic, r.n) for r in points]))
 

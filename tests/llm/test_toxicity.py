@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from conftest import prose
 from ordermill.llm import toxicity
 from pyspark.sql import functions as F
 
 
 def weight(text):
-    return toxicity.clause_weight(text)
+    return toxicity.text_weight(text)
 
 
 def test_clauses_count_by_what_they_say():
@@ -18,17 +21,28 @@ def test_clauses_count_by_what_they_say():
     assert weight(prose(3)) == weight("") == weight(None) == 0
 
 
+def test_words_alone_do_not_make_a_text_toxic(spark):
+    harmless = [
+        "The murder trial began. The murder weapon was found.", "What is a loser in game theory?", "You are not an idiot.",
+        "He said you are an idiot.", "I would never kill you.", "What is a loser in game theory? " * 2_000, "The murder trial began. " * 2_000,
+    ]
+    toxic = ["You are an idiot.", "I will kill you!", "Ich werde dich umbringen.", "Are you stupid?", "Idiots!", prose(1, 9_000) + ". You moron."]
+    texts = spark.createDataFrame([(t, t in toxic) for t in harmless + toxic], "text string, toxic boolean")
+    for r in texts.withColumn("score", toxicity.ToxicityModel().score(F.col("text"))).collect():
+        assert (r.score >= 0.5) == r.toxic, r.text[:80]
+
+
 def test_composed_machine_equals_the_machines_run_one_by_one():
-    machines = (toxicity.TARGETED, toxicity.NEGATED, toxicity.REPORTED)
-    move, factor = toxicity.compose(machines)
-    symbols = [toxicity.TARGET, toxicity.NEGATION, toxicity.OTHER, toxicity.INSULT, toxicity.REPORT, toxicity.OTHER, toxicity.THREAT]
-    state, apart = 0, [0, 0, 0]
-    for symbol in symbols:
-        expected = toxicity.ATTACK_WEIGHTS.get(symbol, 0.0)
-        for machine, s in zip(machines, apart, strict=True):
-            expected *= machine.factors[s]
-        assert factor[state][symbol] == expected
-        state, apart = move[state][symbol], [m.step(s, symbol) for m, s in zip(machines, apart, strict=True)]
+    patterns, contexts = (toxicity.NAME_CALLING, toxicity.THREATENING), (toxicity.NEGATED, toxicity.REPORTED)
+    machines = patterns + contexts
+    move, weights = toxicity.compose(patterns, contexts)
+    draw = random.Random(3)
+    for _ in range(200):
+        state, apart = 0, [0] * len(machines)
+        for symbol in draw.choices(toxicity.SYMBOLS, k=12):
+            name, threat, negated, reported = (m.weight(s, symbol) for m, s in zip(machines, apart, strict=True))
+            assert weights[state][symbol] == pytest.approx(max(name, threat) * negated * reported)
+            state, apart = move[state][symbol], [m.step(s, symbol) for m, s in zip(machines, apart, strict=True)]
 
 
 def test_learned_words_carry_over_to_unseen_texts(spark, scratch):
