@@ -14,6 +14,7 @@ combination of votes, of which there are at most 3 ** rules, reaches the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,8 @@ SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 8
 BLOCK = 1_000
 START_PRIOR, START_IF_GOOD, START_IF_BAD = 0.8, 0.999, 0.3
-PRIOR_WEIGHT, GOOD_WEIGHT, BAD_WEIGHT = 5.0, 50.0, 5.0
+# Where the corpus leaves open whether a vote for "bad" is a finding or a rule's habit, a tenth of it speaks for a finding.
+HABIT_WEIGHT = 0.1
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_distinct_words"]
 
 
@@ -114,57 +116,66 @@ class VoteModel:
     right_if_good: tuple[float, ...]
     right_if_bad: tuple[float, ...]
 
-    def evidence(self) -> list[tuple[float, float]]:
-        """Per rule, what a vote for bad and a vote for good add to the log odds of good quality."""
-        return [
-            (math.log((1 - g) / b), math.log(g / (1 - b))) for g, b in zip(self.right_if_good, self.right_if_bad, strict=True)
-        ]
-
-    def log_odds(self, pattern: list[int]) -> float:
-        return math.log(self.prior / (1 - self.prior)) + sum(
-            e[v] for e, v in zip(self.evidence(), pattern, strict=True) if v >= 0
-        )
+    def log_odds(self, pattern: Sequence[int]) -> float:
+        """The log odds of good quality among the documents that the model was fitted to."""
+        odds = math.log(self.prior / (1 - self.prior))
+        for vote, g, b in zip(pattern, self.right_if_good, self.right_if_bad, strict=True):
+            odds += math.log(g / (1 - b)) if vote == 1 else math.log((1 - g) / b) if vote == 0 else 0.0
+        return odds
 
     def posterior(self, pattern: Column) -> Column:
-        """The probability of good quality given a document's votes."""
-        odds = F.lit(math.log(self.prior / (1 - self.prior)))
-        for k, (bad, good) in enumerate(self.evidence()):
+        """The probability of good quality given a document's votes.
+
+        A document must not depend on how many bad ones it happens to lie among,
+        nor on which kind of bad text is the most frequent. So the share of bad
+        texts is a fixed one here, and every rule is taken to find `START_IF_BAD`
+        of them: at least that many when it votes "bad", at most when it votes "good".
+        """
+        odds = F.lit(math.log(START_PRIOR / (1 - START_PRIOR)))
+        for k, (g, b) in enumerate(zip(self.right_if_good, self.right_if_bad, strict=True)):
+            good, bad = math.log(g / (1 - min(b, START_IF_BAD))), math.log((1 - g) / max(b, START_IF_BAD))
             odds = odds + F.when(pattern[k] == 1, good).when(pattern[k] == 0, bad).otherwise(0.0)
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_votes(docs_with_measures: DataFrame, rounds: int = 50) -> VoteModel:
-    """Estimate the rules' accuracies from the votes on all documents.
+def estimate(patterns: Sequence[tuple[Sequence[int], int]], n_rules: int, rounds: int = 300) -> VoteModel:
+    """Estimate the rules' accuracies by expectation-maximisation from how many documents got which votes.
 
     Starts from what such rules are like: each finds only some kinds of bad
-    text, but hardly ever speaks against a good one. All of it counts several
-    times as much as the corpus, so that one clear vote for "bad" means the same
-    however many bad texts there are. The second half is held to most firmly
-    (`GOOD_WEIGHT`), or else a kind of bad text that only one rule finds would
-    pass for a habit of good texts. An empty table gives the starting values.
+    text, but hardly ever speaks against a good one. The latter also weighs a
+    little in the result (`HABIT_WEIGHT`), for where only one rule finds a kind of
+    bad text, agreement cannot tell. No patterns give the starting values.
     """
-    counted = docs_with_measures.select(votes().alias("votes")).groupBy("votes").agg(F.count("*").alias("n")).collect()
-    patterns = [(list(r.votes), r.n) for r in counted]
-    rules = range(len(_rules()))
+    model = VoteModel(START_PRIOR, (START_IF_GOOD,) * n_rules, (START_IF_BAD,) * n_rules)
     total = sum(n for _, n in patterns)
-    model = VoteModel(START_PRIOR, (START_IF_GOOD,) * len(rules), (START_IF_BAD,) * len(rules))
-    for _ in range(rounds if patterns else 0):
-        good = [1 / (1 + math.exp(-max(-700.0, min(700.0, model.log_odds(p))))) for p, _ in patterns]
-
-        def share(k: int, vote: int, weight: list[float], start: float, hold: float) -> float:
-            voted = sum(w * n for w, (p, n) in zip(weight, patterns, strict=True) if p[k] >= 0)
-            right = sum(w * n for w, (p, n) in zip(weight, patterns, strict=True) if p[k] == vote)
+    little = 0.1  # of a document; keeps shares away from 0 and 1
+    for _ in range(rounds if total else 0):
+        good = [n / (1 + math.exp(-max(-700.0, min(700.0, model.log_odds(p))))) for p, n in patterns]
+        bad = [n - g for g, (_, n) in zip(good, patterns, strict=True)]
+
+        def share(k: int, vote: int, weights: list[float], start: float, hold: float) -> float:
+            voted = sum(w for w, (p, _) in zip(weights, patterns, strict=True) if p[k] >= 0)
+            right = sum(w for w, (p, _) in zip(weights, patterns, strict=True) if p[k] == vote)
             return (right + start * hold) / (voted + hold)
 
-        bad = [1 - g for g in good]
         model = VoteModel(
-            (sum(g * n for g, (_, n) in zip(good, patterns, strict=True)) + START_PRIOR * PRIOR_WEIGHT * total) / (total * (1 + PRIOR_WEIGHT)),
-            tuple(share(k, 1, good, START_IF_GOOD, GOOD_WEIGHT * total) for k in rules),
-            tuple(share(k, 0, bad, START_IF_BAD, BAD_WEIGHT * total) for k in rules),
+            (sum(good) + START_PRIOR * little) / (total + little),
+            tuple(share(k, 1, good, START_IF_GOOD, little + HABIT_WEIGHT * total) for k in range(n_rules)),
+            tuple(share(k, 0, bad, START_IF_BAD, little) for k in range(n_rules)),
         )
     return model
 
 
+def fit_votes(docs_with_measures: DataFrame) -> VoteModel:
+    """Estimate the rules' accuracies from the votes on all documents that do not fail the base rule.
+
+    Those that do are decided already, and would pass for the only kind of bad text.
+    """
+    judged = docs_with_measures.where(~base_failed()).select(votes().alias("votes"))
+    patterns = judged.groupBy("votes").agg(F.count("*").alias("n")).orderBy("votes").collect()
+    return estimate([(r.votes, r.n) for r in patterns], len(_rules()))
+
+
 def base_failed() -> Column:
     """True for a text that is too short or mostly repeats itself, whatever the votes say."""
     return F.expr("measures.n_words < 20 OR 100 * measures.n_repeat_words > 30 * measures.n_words")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from conftest import ODD_ROWS, prose
+from pyspark.sql import functions as F
 
 from ordermill.llm import quality_votes
 
@@ -51,6 +52,46 @@ def test_verdict_does_not_depend_on_the_share_of_junk(spark, n_bad):
     assert sorted(r.doc_id for r in kept) == list(range(n_bad, 1_000))
 
 
+@pytest.mark.parametrize("share_good", [0.6, 0.8, 0.95])
+def test_known_accuracies_are_found_again(share_good):
+    # Made-up votes of seven rules that are right this often on good and on bad texts and abstain a tenth of the time.
+    if_good, if_bad = (0.98, 0.95, 0.9, 0.97, 0.99, 0.93, 0.96), (0.7, 0.5, 0.6, 0.3, 0.8, 0.4, 0.55)
+    draw, counts = random.Random(11), Counter()
+    for _ in range(40_000):
+        good = draw.random() < share_good
+        right = [draw.random() < p for p in (if_good if good else if_bad)]
+        counts[tuple(-1 if draw.random() < 0.1 else int(r == good) for r in right)] += 1
+    model = quality_votes.estimate(list(counts.items()), 7, rounds=100)
+    assert model.prior == pytest.approx(share_good, abs=0.05)
+    assert model.right_if_good == pytest.approx(if_good, abs=0.05)
+    assert model.right_if_bad == pytest.approx(if_bad, abs=0.05)
+
+
+def test_verdict_follows_the_estimated_accuracies(spark):
+    # Made up: rule 0 speaks against a fifth of all texts that the other rules, which mostly agree, find good.
+    draw, counts = random.Random(7), Counter()
+    for _ in range(20_000):
+        good = draw.random() < 0.8
+        others = [int((draw.random() < (0.99 if good else 0.8)) == good) for _ in range(6)]
+        counts[int(draw.random() < 0.8), *others] += 1
+    model = quality_votes.estimate(list(counts.items()), 7, rounds=100)
+    start = quality_votes.estimate([], 7)
+    row = spark.createDataFrame([([0, 1, 1, 1, 1, 1, 1],)], "votes array<int>")
+    fitted, unfitted = row.select(model.posterior(F.col("votes")), start.posterior(F.col("votes"))).first()
+    assert fitted >= 0.5 > unfitted
+
+
+@pytest.mark.parametrize("sizes", [(50, 50), (20, 80), (150, 10)])
+def test_rare_kinds_of_junk_are_found_beside_frequent_ones(spark, sizes):
+    # Made-up measures: some texts are full of symbols, others written in capitals, the rest is good.
+    kinds = [(40, 10)] * sizes[0] + [(0, 400)] * sizes[1] + [(0, 10)] * (1_000 - sum(sizes))
+    rows = [(i, (100, 500, symbols, 0, 0, capitals, 70)) for i, (symbols, capitals) in enumerate(kinds)]
+    fields = ", ".join(f"{m}: long" for m in quality_votes.MEASURES)
+    docs = spark.createDataFrame(rows, f"doc_id long, measures struct<{fields}>")
+    quality = quality_votes.fit_votes(docs).posterior(quality_votes.votes())
+    assert sorted(r.doc_id for r in docs.where(quality >= 0.5).collect()) == list(range(sum(sizes), 1_000))
+
+
 def test_long_texts_may_use_their_words_again(spark):
     # Made up: 30,000 words drawn from 2,000, and as many drawn from 20.
     draw = random.Random(5)
