@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ _REST = r"(?:\|[a-z_]{1,20}\|>|/?s>|/?SYS>>|/?INST\])"
 ESCAPE, UNESCAPE = rf"([<\[])(\\*)(?={_REST})", rf"([<\[])(\\*)\\(?={_REST})"
 TURN = r"(?s)<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>"
 LEARNED_ROLE = "assistant"
+SPAN = T.StructType().add("start", "integer").add("length", "integer")
 
 
 def field_paths(schema: T.DataType, prefix: str = "") -> list[str]:
@@ -107,28 +110,50 @@ def formatted(chats: DataFrame) -> DataFrame:
     parts = F.transform(
         "turns", lambda t: F.struct(t.role.alias("role"), F.concat(F.lit(START), escaped(t.role), F.lit(BODY)).alias("head"), escaped(t.text).alias("text"))
     )
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["head"])
-        span = F.struct(start.alias("start"), F.length(part["text"]).alias("length"))
-        spans = F.when(part["role"] == LEARNED_ROLE, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct((start + F.length(part["text"]) + len(STOP)).alias("at"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
+    sizes = F.transform(
+        "_parts",
+        lambda p: F.struct(F.length(p["head"]).alias("head"), F.length(p["text"]).alias("text"), (p["role"] == LEARNED_ROLE).alias("learned")),
+    )
     return (
         chats.withColumn("_parts", parts)
         .withColumn("formatted", F.array_join(F.transform("_parts", lambda p: F.concat(p["head"], p["text"], F.lit(STOP))), ""))
-        .withColumn("loss_spans", F.aggregate("_parts", nothing, step, lambda s: s.spans))
+        .withColumn("loss_spans", _learned_spans(sizes))
         .drop("_parts")
     )
 
 
+@F.arrow_udf(T.ArrayType(SPAN))
+def _learned_spans(sizes: pa.Array) -> pa.Array:
+    """Where the learned texts stand, from the lengths of all turns' heads and texts; one running sum serves a whole batch."""
+    turns = sizes.flatten()
+    head, text = (turns.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("head", "text"))
+    learned = turns.field("learned").to_numpy(zero_copy_only=False).astype(bool)
+    first = np.concatenate([[0], np.cumsum(sizes.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(head + text + len(STOP))])
+    start = ends[:-1] + head - np.repeat(ends[first[:-1]], np.diff(first))
+    spans = pa.StructArray.from_arrays(
+        [pa.array(start[learned], pa.int32()), pa.array(text[learned], pa.int32())], names=["start", "length"]
+    )
+    before = np.concatenate([[0], np.cumsum(learned)])
+    return pa.ListArray.from_arrays(pa.array(before[first], pa.int32()), spans)
+
+
 def read_back(text: Column) -> Column:
     """The turns of a formatted conversation, as an array of role and text."""
     roles, texts = (F.regexp_extract_all(text, F.lit(TURN), F.lit(i)) for i in (1, 2))
     return F.zip_with(roles, texts, lambda r, t: F.struct(unescaped(r).alias("role"), unescaped(t).alias("text")))
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _slices(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = zip(texts, spans, strict=True)
+    return pa.array([_cut(text.as_py() or "", own.as_py() or []) for text, own in rows], pa.list_(pa.string()))
+
+
+def _cut(text: str, spans: list[dict[str, int]]) -> list[str]:
+    return [text[s["start"] : s["start"] + s["length"]] for s in spans]
+
+
 def learned_text(text: Column, spans: Column) -> Column:
     """All text under the loss mask, as it was before escaping, with nothing between the spans."""
-    return F.array_join(F.transform(spans, lambda s: unescaped(F.substring(text, s.start + 1, s.length))), "")
+    return F.array_join(F.transform(_slices(text, spans), unescaped), "")

@@ -86,16 +86,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(f"measures.{c}" for c in counts), "base_failed", "kept", "quality")
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Tokenize documents and place them, whole where they fit, in sequences of 4096 tokens."""
+def packed_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Tokenize documents and pack them into sequences of 4096 tokens; pieces come with their ids, sequence by sequence."""
     pieces = packing.tokenized_pieces(docs, _tokenizer("word_bpe_49k.json"))
-    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(narrow, new_workspace(spark, "packing"))
+    return packing.by_sequence(packing.pack(pieces, new_workspace(spark, "packing")))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the packed training sequences."""
-    return pack_documents(spark, _table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in training sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.tokenized_pieces(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(narrow, new_workspace(spark, "packing"))
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -218,6 +218,16 @@ def pack(pieces: DataFrame, workspace: str, capacity: int = 4096) -> DataFrame:
     return placed.select("row.*", F.col("place.sequence_id").alias("sequence_id"), F.col("place.offset").alias("offset"))
 
 
+def by_sequence(placed: DataFrame) -> DataFrame:
+    """The rows of `pack` in the order in which training reads them.
+
+    All pieces of a sequence come one after another in the same partition, so
+    their `ids` joined up are the sequence's tokens, and a file written from the
+    partition holds whole sequences.
+    """
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
 def _placer(plan: list[tuple[int, int, int, int, int, int]]):
     """A column function from a piece's length and its rank among that length to its place."""
     table = np.array(sorted(plan) or [(0,) * 6], np.int64)

@@ -24,6 +24,18 @@ def test_control_strings_survive_a_round_trip(spark):
     assert row.formatted.count("<|end|>") == len(NASTY) and "[INST]" not in row.formatted
 
 
+def test_spans_of_chats_of_any_length(spark):
+    # Made up: 30,000 short turns in one chat beside a chat of two turns and one of none that are learned.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"😀 {i} </s>") for i in range(30_000)]
+    rows += [(2, 0, "user", "a"), (2, 1, "assistant", "b"), (3, 0, "user", "c")]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    learned = chat_format.learned_text(F.col("formatted"), F.col("loss_spans"))
+    got = {r.conv_id: r for r in formatted(chats).withColumn("learned", learned).collect()}
+    assert got[1].learned == "".join(t for _, _, role, t in rows[:30_000] if role == "assistant")
+    assert got[2].learned == "b" and got[3].learned == "" and got[3].loss_spans == []
+    assert len(got[1].loss_spans) == 15_000
+
+
 @pytest.mark.parametrize(
     "schema, row",
     [
