@@ -37,8 +37,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return jobs.pack_documents(spark, docs)
+    """Turn the documents into training sequences: their tokens, and each piece's place."""
+    return jobs.packed_tokens(spark, docs)
 
 
 STAGES = [
