@@ -112,18 +112,20 @@ def largest_products(points: DataFrame, queries: DataFrame, workspace: str, k: i
     result.
 
     Every query meets every block once: the work is the product of both tables,
-    spread evenly over as many tasks as there are blocks.
+    spread over tasks that each read some blocks and some queries. Neither table
+    is broadcast or shuffled for it.
     """
     points = points.where("vec_id IS NOT NULL")
     queries = queries.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("vector").alias("vector"))
     blocks = _packed(points, BLOCK_ROWS, points.count(), f"{workspace}/blocks")
     asked = _packed(queries, QUERY_ROWS, queries.count(), f"{workspace}/queries")
-    last = blocks.agg(F.max("block")).first()[0]
-    schema = "query_id long, rank int, vec_id long, score long"
-    if last is None:
-        return points.sparkSession.createDataFrame([], schema)
-    first = blocks.where("block = 0").select("ids", "rows").toArrow()
-    first_ids, first_rows = (x[:FIRST_ROWS] for x in _unpacked(first.column(0)[0], first.column(1)[0]))
+    octets = 8 * FIRST_ROWS
+    first = blocks.selectExpr(
+        f"substring(ids, 1, {octets}) AS ids", f"substring(rows, 1, int({octets}L * length(rows) div length(ids))) AS rows"
+    ).limit(1).toArrow()
+    if not first.num_rows:
+        return points.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    first_ids, first_rows = _unpacked(first.column(0)[0], first.column(1)[0])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,8 +143,8 @@ def largest_products(points: DataFrame, queries: DataFrame, workspace: str, k: i
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
-    routed = asked.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"), F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"))
-    pairs = blocks.join(routed, "block").select("ids", "rows", "query_ids", "query_rows")
+    # Without the hint Spark would broadcast the smaller table, and the queries grow with the vectors.
+    pairs = blocks.select("ids", "rows").hint("shuffle_replicate_nl").crossJoin(asked.selectExpr("ids AS query_ids", "rows AS query_rows"))
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     ranked = found.selectExpr("query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank", "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -37,6 +37,13 @@ def test_results_equal_all_comparisons(spark, scratch, monkeypatch, scale):
     assert all(got == expected(ids, x, place[q], 5) for q, got in found.items())
 
 
+def test_queries_are_not_broadcast(spark, scratch):
+    points = fixed_point(spark.range(3_000).selectExpr("id AS vec_id", "transform(sequence(1, 16), i -> sin(id * i)) AS embedding"), 256, limit=2**26)
+    result = threshold_search.largest_products(points, points.where("vec_id % 100 = 0"), scratch)
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    assert result.count() == 30 * 5
+
+
 def test_lists_are_left_early():
     rng = np.random.default_rng(8)
     rows = np.floor(rng.standard_normal((5_000, 8)) * 1000 * 0.4 ** np.arange(8)).astype(np.int64)
