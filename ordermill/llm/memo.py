@@ -24,18 +24,16 @@ class WordMemo:
         if len(self._young) > self._size:
             self._old, self._young = self._young, {}
         young, old = self._young, self._old
-        needed = set().union(*words_of_texts).difference(young)
-        missing = []
-        for word in needed:
-            if word in old:
-                young[word] = old[word]
-            else:
-                missing.append(word)
+        missing = set().union(*words_of_texts).difference(young)
+        if old:
+            needed, missing = missing, missing.difference(old)
+            again = needed - missing
+            young.update(zip(again, map(old.__getitem__, again), strict=True))
+        missing = list(missing)
         found = dict(zip(missing, self._encode(missing), strict=True)) if missing else {}
-        long_words = {w: v for w, v in found.items() if len(w) > self._longest}
+        long_words = {w: found.pop(w) for w in missing if len(w) > self._longest}
+        young.update(found)
         if not long_words:
-            young.update(found)
             return young.__getitem__
         # Very long words are used for this batch only, so that the memo's size stays bounded in bytes.
-        young.update((w, v) for w, v in found.items() if len(w) <= self._longest)
         return lambda word: long_words[word] if word in long_words else young[word]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,19 +26,21 @@ from ordermill.sources.workspace import materialize
 ROWS_PER_BUCKET = 4_000
 
 
-# Words of Latin letters and the marks behind them: a lower-casing tokenizer splits them at that point alone.
-PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}[.,;:!?&#%$*]{0,9}")
-MARKS = re.compile(r"[.,;:!?&#%$*]+")
-PROBE = "Été, maison?! Straße: LAMP; fields... %%% a& b#$* c".split()
+# Latin letters, or marks: a lower-casing tokenizer splits a word of both at that point alone.
+PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}|[.,;:!?&#%$*]{1,9}")
+# Marks that end a word and stand behind a Latin letter.
+MARKS_BEHIND = re.compile(r"[.,;:!?&#%$*](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)[.,;:!?&#%$*]*(?![^ ])")
+PROBE = "Été, maison?! 0 Straße: LAMP; 0 fields... %%% a& b#$* c"
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_json: bytes) -> WordMemo:
-    """Words to their ids (little-endian unsigned 32-bit), encoded once by the tokenizers library.
+def word_ids(tokenizer_json: bytes) -> tuple[Callable[[str | None], list[str]], WordMemo]:
+    """A function from a text to its words, and their ids (little-endian unsigned 32-bit), encoded once by the tokenizers library.
 
     Most time goes into the tokenizer's own normalisation and splitting. Plain
     words need neither, so the same vocabulary encodes them split at white space,
-    if a probe shows that this tokenizer treats plain words so.
+    if a probe shows that this tokenizer treats plain words so. Then marks behind
+    a word count as words too, so that a word is encoded once whatever follows it.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -59,29 +61,32 @@ def word_ids(tokenizer_json: bytes) -> WordMemo:
         for at in range(0, len(words), 500):
             part = words[at : at + 500]
             text = " 0 ".join(part)
-            if tokenizer is quick:
-                text = MARKS.sub(r" \g<0>", text.lower())
-            encoded = ids(tokenizer, [text])[0]
+            encoded = ids(tokenizer, [text.lower() if tokenizer is quick else text])[0]
             ends = [*np.flatnonzero(encoded == mark).tolist(), len(encoded)]
             octets, start = encoded.tobytes(), 0
             for word, end in zip(part, ends, strict=True):
                 found[word] = octets[4 * start : 4 * end]
                 start = end + 1
 
-    by_both: tuple[dict, dict] = {}, {}
-    joined(PROBE, whole, by_both[0])
-    joined(PROBE, quick, by_both[1])
-    plain_word = PLAIN_WORD.fullmatch if by_both[0] == by_both[1] else lambda word: None
+    def marks_apart(text: str) -> str:
+        return MARKS_BEHIND.sub(r" \g<0>", text)
+
+    plain = np.array_equal(ids(whole, [PROBE])[0], ids(quick, [marks_apart(PROBE).lower()])[0])
+
+    def words_of(text: str | None) -> list[str]:
+        text = (text or "").replace("\n", " ")
+        return (marks_apart(text) if plain else text).split(" ")
 
     def encode(words: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}
-        joined([w for w in words if plain_word(w)], quick, found)
+        if plain:
+            joined([w for w in words if PLAIN_WORD.fullmatch(w)], quick, found)
         joined([w for w in words if w not in found and "0" not in w and len(w) <= 64], whole, found)
         rest = [w for w in words if w not in found]
         found.update(zip(rest, (i.tobytes() for i in ids(whole, rest)), strict=True))
         return [found[w] for w in words]
 
-    return WordMemo(encode)
+    return words_of, WordMemo(encode)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -98,11 +103,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     stride, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = word_ids(model.value)
+        words_of, memo = word_ids(model.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                words = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
+                words = [words_of(t) for t in part.column(1).to_pylist()]
                 ids_of = memo.lookup(words)
                 rows = []
                 for doc_id, own in zip(part.column(0).to_pylist(), words, strict=True):

@@ -76,7 +76,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, part = word_ids(model.value), TaskContext.get().partitionId()
+        (words_of, memo), part = word_ids(model.value), TaskContext.get().partitionId()
         # Ids are gathered as the encoder gives them, in 32 bits each, and shortened many at a time.
         end, stride, left, number = np.array([end_id], "<u4").tobytes(), 4 * length, bytearray(), 0
 
@@ -96,7 +96,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                words = [(t or "").replace("\n", " ").split(" ") for t in batch.slice(at, 500).column(0).to_pylist()]
+                words = [words_of(t) for t in batch.slice(at, 500).column(0).to_pylist()]
                 ids_of = memo.lookup(words)
                 for own in words:
                     left += b"".join(map(ids_of, own))

@@ -53,6 +53,16 @@ def test_pieces_hold_the_tokenizers_ids(texts, word_model):
         assert all(r.length == 256 for r in parts[i][:-1])
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows(word_model):
+    with open(word_model, "rb") as file:
+        words_of, memo = packing.word_ids(file.read())
+    text = "lamp lamp, lamp; lamp... lamp?! a.b, don't."
+    words = words_of(text)
+    assert set(words) == {"lamp", ",", ";", "...", "?!", "a.b", "don't", "."}
+    ids = b"".join(map(memo.lookup([words]), words))
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(word_model).encode(text, add_special_tokens=False).ids
+
+
 def check_places(rows, capacity):
     by_sequence: dict[int, list] = {}
     for r in rows:
