@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.memo import WordMemo
@@ -127,6 +127,28 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     )
 
 
+def compressed(ids: Column) -> Column:
+    """Token ids for their way through files and shuffles, which zstd shortens far more than Spark's default codecs."""
+
+    @F.pandas_udf("binary")
+    def shorter(ids: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd", 1)
+        return pd.Series([codec.compress(octets, asbytes=True) for octets in ids], dtype=object)
+
+    return shorter(ids)
+
+
+def decompressed(ids: Column, length: Column) -> Column:
+    """Undo `compressed` for pieces of `length` tokens."""
+
+    @F.pandas_udf("binary")
+    def longer(ids: pd.Series, length: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd")
+        return pd.Series([codec.decompress(octets, 4 * n, asbytes=True) for octets, n in zip(ids, length, strict=True)], dtype=object)
+
+    return longer(ids, length)
+
+
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """Plan sequences for `counts[length]` documents of each length.
 

@@ -63,6 +63,15 @@ def test_a_word_is_encoded_once_whatever_mark_follows(word_model):
     assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(word_model).encode(text, add_special_tokens=False).ids
 
 
+def test_ids_travel_compressed(spark, texts, word_model):
+    pieces = packing.tokenized_pieces(texts, word_model)
+    short = pieces.withColumn("short", packing.compressed(F.col("ids")))
+    whole, small, same = short.select(
+        F.sum(F.length("ids")), F.sum(F.length("short")), F.every(packing.decompressed(F.col("short"), F.col("length")) == F.col("ids"))
+    ).first()
+    assert same and small < 0.5 * whole
+
+
 def check_places(rows, capacity):
     by_sequence: dict[int, list] = {}
     for r in rows:
