@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.memo import WordMemo
+from ordermill.llm.word_merges import WordMerges
 from ordermill.sources.workspace import materialize
 
 ROWS_PER_BUCKET = 4_000
+TEXTS_AT_ONCE = 1_000
 
 
 # Latin letters, or marks: a lower-casing tokenizer splits a word of both at that point alone.
@@ -38,7 +41,7 @@ def word_ids(tokenizer_json: bytes) -> tuple[Callable[[str | None], list[str]],
     """A function from a text to its words, and their ids (little-endian unsigned 32-bit), encoded once by the tokenizers library.
 
     Most time goes into the tokenizer's own normalisation and splitting. Plain
-    words need neither, so the same vocabulary encodes them split at white space,
+    words need neither, so only the merges of its vocabulary are applied to them,
     if a probe shows that this tokenizer treats plain words so. Then marks behind
     a word count as words too, so that a word is encoded once whatever follows it.
     """
@@ -46,47 +49,46 @@ def word_ids(tokenizer_json: bytes) -> tuple[Callable[[str | None], list[str]],
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(tokenizer_json.decode())
-    split = {"type": "Sequence", "pretokenizers": [
-        {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
-    spec = json.loads(tokenizer_json) | {"normalizer": None, "pre_tokenizer": split, "post_processor": None, "added_tokens": []}
-    quick = Tokenizer.from_str(json.dumps(spec))
-
-    def ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    (mark,) = ids(whole, ["0"])[0]
-
-    def joined(words: list[str], tokenizer: Tokenizer, found: dict[str, bytes]) -> None:
-        """Encode many words in one call, told apart by a digit between them, which is always a token of its own."""
-        for at in range(0, len(words), 500):
-            part = words[at : at + 500]
-            text = " 0 ".join(part)
-            encoded = ids(tokenizer, [text.lower() if tokenizer is quick else text])[0]
-            ends = [*np.flatnonzero(encoded == mark).tolist(), len(encoded)]
-            octets, start = encoded.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                found[word] = octets[4 * start : 4 * end]
-                start = end + 1
+
+    def whole_ids(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch_fast(texts, add_special_tokens=False)]
+
+    model = json.loads(tokenizer_json)["model"]
+    merges = WordMerges(model) if model["type"] == "BPE" else None
+
+    def merged(words: list[str]) -> list[bytes]:
+        return merges.encode(" ".join(words).lower().split(" ")) if words else []
 
     def marks_apart(text: str) -> str:
         return MARKS_BEHIND.sub(r" \g<0>", text)
 
-    plain = np.array_equal(ids(whole, [PROBE])[0], ids(quick, [marks_apart(PROBE).lower()])[0])
+    plain = merges is not None and whole_ids([PROBE]) == [b"".join(merged(marks_apart(PROBE).split(" ")))]
 
     def words_of(text: str | None) -> list[str]:
         text = (text or "").replace("\n", " ")
         return (marks_apart(text) if plain else text).split(" ")
 
     def encode(words: list[str]) -> list[bytes]:
-        found: dict[str, bytes] = {}
-        if plain:
-            joined([w for w in words if PLAIN_WORD.fullmatch(w)], quick, found)
-        joined([w for w in words if w not in found and "0" not in w and len(w) <= 64], whole, found)
+        simple = list(filter(PLAIN_WORD.fullmatch, words)) if plain else []
+        found = dict(zip(simple, merged(simple), strict=True))
         rest = [w for w in words if w not in found]
-        found.update(zip(rest, (i.tobytes() for i in ids(whole, rest)), strict=True))
-        return [found[w] for w in words]
+        found.update(zip(rest, whole_ids(rest), strict=True))
+        return list(map(found.__getitem__, words))
+
+    # The memo lives as long as its Python worker, so its size is memory that other work lacks.
+    return words_of, WordMemo(encode, size=150_000)
+
 
-    return words_of, WordMemo(encode)
+def encoded_texts(texts: pa.Array, words_of: Callable[[str | None], list[str]], memo: WordMemo) -> list[bytes]:
+    """The ids of each text, from the two results of `word_ids`. Each different word is looked up once for all texts."""
+    words = [words_of(t) for t in texts.to_pylist()]
+    numbered = pa.array(list(chain.from_iterable(words)), pa.large_string()).dictionary_encode()
+    different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = pa.array(list(map(memo.lookup([different]), different)), pa.large_binary()).take(numbered.indices)
+    _, offsets, octets = ids.buffers()
+    ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, words)])].tolist()
+    octets = memoryview(octets or b"")
+    return [bytes(octets[start:end]) for start, end in pairwise(ends)]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -105,13 +107,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of, memo = word_ids(model.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                words = [words_of(t) for t in part.column(1).to_pylist()]
-                ids_of = memo.lookup(words)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 rows = []
-                for doc_id, own in zip(part.column(0).to_pylist(), words, strict=True):
-                    ids = b"".join(map(ids_of, own)) + end
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoded_texts(part.column(1), words_of, memo), strict=True):
+                    ids += end
                     rows += [
                         (doc_id, k, i // 4, min(stride, len(ids) - i) // 4, ids[i : i + stride])
                         for k, i in enumerate(range(0, len(ids), stride))

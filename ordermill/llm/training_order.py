@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.packing import word_ids
+from ordermill.llm.packing import TEXTS_AT_ONCE, encoded_texts, word_ids
 
 ROUNDS = 6
 
@@ -95,11 +95,9 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, length: int, end_id: i
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                words = [words_of(t) for t in batch.slice(at, 500).column(0).to_pylist()]
-                ids_of = memo.lookup(words)
-                for own in words:
-                    left += b"".join(map(ids_of, own))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                for ids in encoded_texts(batch.slice(at, TEXTS_AT_ONCE).column(0), words_of, memo):
+                    left += ids
                     left += end
                     if len(left) >= 64 * stride:
                         yield cut(bytes(left))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 import zlib
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermill.llm import packing, sentence_pieces, training_order
+from ordermill.llm.word_merges import WordMerges
 
 # Made-up texts with odd spacing, long words, control strings and characters outside the vocabulary.
 TEXTS = [
@@ -63,6 +65,15 @@ def test_a_word_is_encoded_once_whatever_mark_follows(word_model):
     assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(word_model).encode(text, add_special_tokens=False).ids
 
 
+def test_merges_of_many_words_at_once_equal_the_tokenizers(word_model):
+    with open(word_model, "rb") as file:
+        merges = WordMerges(json.load(file)["model"])
+    words = sorted({*prose(5, 2_500).split(), "a", "été", "straße", "naïveté", "...", "?!", "banana" * 9, "x" * 64})
+    tokenizer = Tokenizer.from_file(word_model)
+    assert merges.encode(words) == [np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert merges.encode([]) == []
+
+
 def test_ids_travel_compressed(spark, texts, word_model):
     pieces = packing.tokenized_pieces(texts, word_model)
     short = pieces.withColumn("short", packing.compressed(F.col("ids")))
