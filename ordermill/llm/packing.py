@@ -91,14 +91,17 @@ def encoded_texts(texts: pa.Array, words_of: Callable[[str | None], list[str]],
     return [bytes(octets[start:end]) for start, end in pairwise(ends)]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+def tokenized_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, compress: bool = False
+) -> DataFrame:
     """Encode whole texts, end each with `end_id`, and cut only those longer than `capacity` tokens.
 
     The tokenizer must drop white space, so that a text's ids are those of its
     words one after the other. Reads `doc_id` and `text`; a NULL text counts as
     empty and gives the end id alone. Returns `doc_id`, `piece` (from 0),
     `start` (the document's ids before it), `length` and `ids` (binary,
-    little-endian unsigned 32-bit).
+    little-endian unsigned 32-bit). With `compress`, `ids` are as `compressed`
+    gives them, without a second Python worker to hold them all once more.
     """
     with open(tokenizer_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -106,6 +109,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of, memo = word_ids(model.value)
+        shorter = _shorter if compress else bytes
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -113,7 +117,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoded_texts(part.column(1), words_of, memo), strict=True):
                     ids += end
                     rows += [
-                        (doc_id, k, i // 4, min(stride, len(ids) - i) // 4, ids[i : i + stride])
+                        (doc_id, k, i // 4, min(stride, len(ids) - i) // 4, shorter(ids[i : i + stride]))
                         for k, i in enumerate(range(0, len(ids), stride))
                     ]
                 yield pa.RecordBatch.from_arrays(
@@ -127,13 +131,16 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     )
 
 
+def _shorter(octets: bytes) -> bytes:
+    return pa.Codec("zstd", 1).compress(octets, asbytes=True)
+
+
 def compressed(ids: Column) -> Column:
     """Token ids for their way through files and shuffles, which zstd shortens far more than Spark's default codecs."""
 
     @F.pandas_udf("binary")
     def shorter(ids: pd.Series) -> pd.Series:
-        codec = pa.Codec("zstd", 1)
-        return pd.Series([codec.compress(octets, asbytes=True) for octets in ids], dtype=object)
+        return pd.Series([_shorter(octets) for octets in ids], dtype=object)
 
     return shorter(ids)
 

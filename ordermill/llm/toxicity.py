@@ -32,6 +32,8 @@ from ordermill.sources.workspace import materialize
 
 OTHER, END, ASK, INSULT, THREAT, YOU, YOU_OBJECT, THEM, NEGATION, REPORT = range(10)
 SYMBOLS = range(10)
+# Words remembered with their symbols. They stay in memory as long as their Python worker, while it does other work.
+MOST_WORDS = 50_000
 
 # Common words of each class in English, French, German and Spanish.
 WORDS = {
@@ -129,7 +131,7 @@ class _Symbols(dict):
         self.update(dict.fromkeys(".!;:\n", END) | {"?": ASK})
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > MOST_WORDS:
             self._start()
         symbol = INSULT if self._stems.match(word) else OTHER
         if len(word) <= 64:
@@ -137,7 +139,7 @@ class _Symbols(dict):
         return symbol
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _symbols(stems: tuple[str, ...]) -> _Symbols:
     return _Symbols(stems)
 

@@ -74,6 +74,15 @@ def test_merges_of_many_words_at_once_equal_the_tokenizers(word_model):
     assert merges.encode([]) == []
 
 
+def test_pieces_can_come_compressed(texts, word_model):
+    plain = packing.tokenized_pieces(texts, word_model)
+    short = packing.tokenized_pieces(texts, word_model, compress=True)
+    # One Python worker per task encodes and compresses.
+    assert "ArrowEvalPython" not in short._jdf.queryExecution().executedPlan().toString()
+    back = short.withColumn("ids", packing.decompressed(F.col("ids"), F.col("length")))
+    assert sorted(back.collect()) == sorted(plain.collect())
+
+
 def test_ids_travel_compressed(spark, texts, word_model):
     pieces = packing.tokenized_pieces(texts, word_model)
     short = pieces.withColumn("short", packing.compressed(F.col("ids")))

@@ -65,3 +65,11 @@ def test_odd_documents_and_no_labels(spark, odd_docs, no_docs, scratch):
     scores = [r[0] for r in odd_docs.select(model.score(F.col("text"))).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s < 0.5 for s in scores)
     assert no_docs.select(model.score(F.col("text"))).count() == 0
+
+
+def test_few_words_stay_in_memory():
+    symbols = toxicity._symbols(("zornbag",))
+    for i in range(120_000):
+        assert symbols[f"word{i}"] == toxicity.OTHER
+    assert len(symbols) <= toxicity.MOST_WORDS + 1 < 60_000
+    assert symbols["zornbags"] == symbols["idiot"] == toxicity.INSULT
